@@ -1,0 +1,61 @@
+"""MurmurHash3 (x86, 32-bit) of UTF-8 text, as Spark ML's ``HashingTF`` uses for term buckets.
+
+Spark SQL's ``hash()`` is an older variant that treats the trailing 1-3 bytes differently, so
+it does not give HashingTF's buckets. This helper runs as a pandas UDF over *distinct* terms
+only, and the bucket is then joined back to the occurrences.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_C1 = 0xCC9E2D51
+_C2 = 0x1B873593
+_MASK = 0xFFFFFFFF
+
+
+def _rotl(x: int, r: int) -> int:
+    return ((x << r) | (x >> (32 - r))) & _MASK
+
+
+def _mix_k(k: int) -> int:
+    k = (k * _C1) & _MASK
+    k = _rotl(k, 15)
+    return (k * _C2) & _MASK
+
+
+def murmur3_32(data: bytes, seed: int = 42) -> int:
+    """Signed 32-bit MurmurHash3_x86_32 of ``data``."""
+    h = seed & _MASK
+    n = len(data)
+    full = n - n % 4
+    for i in range(0, full, 4):
+        h ^= _mix_k(int.from_bytes(data[i:i + 4], "little"))
+        h = _rotl(h, 13)
+        h = (h * 5 + 0xE6546B64) & _MASK
+    tail = data[full:]
+    if tail:
+        h ^= _mix_k(int.from_bytes(tail, "little"))
+    h ^= n
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & _MASK
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & _MASK
+    h ^= h >> 16
+    return h - (1 << 32) if h & 0x80000000 else h
+
+
+def term_bucket(term: str, num_features: int, seed: int = 42) -> int:
+    """Non-negative bucket of a term, ``murmur3 mod num_features``."""
+    return murmur3_32(term.encode("utf-8"), seed) % num_features
+
+
+def bucket_column(terms: Column | str, num_features: int, seed: int = 42) -> Column:
+    """Pandas UDF column: the HashingTF bucket of each term."""
+    @F.pandas_udf("int")
+    def _bucket(s: pd.Series) -> pd.Series:
+        return s.map(lambda t: term_bucket(t, num_features, seed) if t is not None else None).astype("Int32")
+
+    return _bucket(F.col(terms) if isinstance(terms, str) else terms)
