@@ -58,7 +58,9 @@ def rank_extremes(ranks: DataFrame, pages: DataFrame) -> DataFrame:
 
     url is the node's smallest url, null when it has none.
     """
-    ext = ranks.agg(F.min(F.struct("rank", "node")).alias("lo"), F.max(F.struct("rank", "node")).alias("hi"))
+    # Ranks are compared at 12 decimals, so sums that differ only in float rounding tie as intended.
+    key = F.struct(F.round("rank", 12).alias("r"), F.col("node"), F.col("rank"))
+    ext = ranks.agg(F.min(key).alias("lo"), F.max(key).alias("hi"))
     rows = ext.select(F.explode(F.array(
         F.struct(F.lit("min").alias("kind"), F.col("lo.node").alias("node"), F.col("lo.rank").alias("rank")),
         F.struct(F.lit("max").alias("kind"), F.col("hi.node").alias("node"), F.col("hi.rank").alias("rank")),

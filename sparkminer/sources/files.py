@@ -71,7 +71,8 @@ def parse_adjacency(rows: DataFrame, vertex_col: str = "vertex", neighbors_col:
     Neighbours are split on ',' and trimmed; empty or non-integer parts are ignored. An edge exists
     when either end lists the other; self-edges and repeats are dropped.
     """
-    parts = F.transform(F.split(F.col(neighbors_col), ",", -1), lambda p: strip(p).try_cast("bigint"))
+    parts = F.transform(F.split(F.col(neighbors_col), ",", -1), strip)
+    parts = F.transform(F.filter(parts, lambda p: p.rlike(r"^[+-]?[0-9]+$")), lambda p: p.try_cast("bigint"))
     pairs = rows.select(F.col(vertex_col).cast("bigint").alias("v"), F.explode(parts).alias("n")).where(
         F.col("n").isNotNull() & F.col("v").isNotNull() & (F.col("v") != F.col("n"))
     )
