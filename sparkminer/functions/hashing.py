@@ -7,9 +7,15 @@ only, and the bucket is then joined back to the occurrences.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark import cloudpickle
+
+# Python workers receive this module's functions by value, so executors need not install the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _C1 = 0xCC9E2D51
 _C2 = 0x1B873593

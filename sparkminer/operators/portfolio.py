@@ -7,10 +7,16 @@ are solved in parallel while each task holds only one portfolio's n x n moments.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark import cloudpickle
+
+# Python workers receive this module's functions by value, so executors need not install the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def return_moments(returns: DataFrame) -> DataFrame:
