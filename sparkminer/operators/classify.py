@@ -49,10 +49,10 @@ def hashed_tfidf_rows(docs: DataFrame, num_features: int = 30000, min_doc_freq:
     terms = occ.select("token").distinct()
     buckets = terms.withColumn("bucket", bucket_column("token", num_features))
     tf = occ.join(buckets, "token").groupBy("tweet_id", "bucket").agg(F.sum("count").alias("tf"))
-    m = docs.agg(F.count(F.lit(1)).alias("m"))
+    m = docs.agg(F.count(F.lit(1)).alias("m")).scalar()
     df = tf.groupBy("bucket").agg(F.count(F.lit(1)).alias("df"))
-    idf = df.crossJoin(F.broadcast(m)).select(
-        "bucket", F.when(F.col("df") >= min_doc_freq, F.log((F.col("m") + 1.0) / (F.col("df") + 1.0)))
+    idf = df.select(
+        "bucket", F.when(F.col("df") >= min_doc_freq, F.log((m + 1.0) / (F.col("df") + 1.0)))
         .otherwise(F.lit(0.0)).alias("idf"))
     v = tf.join(idf, "bucket").select("tweet_id", "bucket", (F.col("tf") * F.col("idf")).alias("value"))
     return v.where(F.col("value") != 0)
@@ -172,10 +172,10 @@ def metrics_by_label(pred: DataFrame, label: str = "label", prediction: str = "p
 def metrics_weighted(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """One row: accuracy and the label-share-weighted precision, recall, F1 and false positive rate."""
     m = metrics_by_label(pred, label, prediction)
-    acc = pred.agg(F.avg(F.when(F.col(label) == F.col(prediction), 1.0).otherwise(0.0)).alias("accuracy"))
+    acc = pred.agg(F.avg(F.when(F.col(label) == F.col(prediction), 1.0).otherwise(0.0))).scalar()
     wt = F.col("pos") / F.col("total")
-    w = m.agg(*[F.sum(wt * F.col(c)).alias(f"weighted_{c}") for c in ("precision", "recall", "f1", "fpr")])
-    return acc.crossJoin(w).select("accuracy", "weighted_precision", "weighted_recall", "weighted_f1", "weighted_fpr")
+    w = m.agg(acc.alias("accuracy"), *[F.sum(wt * F.col(c)).alias(f"weighted_{c}") for c in ("precision", "recall", "f1", "fpr")])
+    return w.select("accuracy", "weighted_precision", "weighted_recall", "weighted_f1", "weighted_fpr")
 
 
 # ---- gradient descent ---------------------------------------------------------------------------
@@ -204,6 +204,6 @@ def logistic_gradient_descent(points: DataFrame, n_features: int, iterations: in
             break
     dot = sum((F.col("x")[i] * F.lit(w[i]) for i in range(n_features)), F.lit(0.0))
     wrong = F.when((F.lit(1.0) / (F.lit(1.0) + F.exp(-dot)) > 0.5) != (F.col("y") == 1), 1.0).otherwise(0.0)
-    err_df = pts.agg(F.avg(wrong).alias("train_error"))
+    err = pts.agg(F.avg(wrong)).scalar()
     weights = pts.sparkSession.createDataFrame([(i, float(v)) for i, v in enumerate(w)], "feature int, weight double")
-    return weights.crossJoin(err_df)
+    return weights.withColumn("train_error", err)
