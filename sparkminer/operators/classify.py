@@ -112,9 +112,15 @@ def make_classifier(name: str, seed: int = 100):
     raise ValueError(name)
 
 
+def with_parallelism(df: DataFrame) -> DataFrame:
+    """At least one partition per core for model fitting (small inputs are coalesced by AQE)."""
+    n = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+
+
 def featurize(labeled: DataFrame, pipeline: Pipeline) -> tuple[DataFrame, DataFrame]:
     """Fit the feature pipeline on the training rows only; return checkpointed (train, test) features."""
-    train = labeled.where(F.col("split") == "train")
+    train = with_parallelism(labeled.where(F.col("split") == "train"))
     test = labeled.where(F.col("split") == "test")
     model = pipeline.fit(train)
     cols = ["tweet_id", "label", "features"]
@@ -189,7 +195,7 @@ def logistic_gradient_descent(points: DataFrame, n_features: int, iterations: in
     aggregate per step, and only the weight vector returns to the driver. Stops after step t >= 2
     when the change is below ``tol * max(|w|, 1)``.
     """
-    pts = cut_lineage(points.select("y", "x"))
+    pts = cut_lineage(with_parallelism(points.select("y", "x"))).persist()
     w = [0.0] * n_features
     for t in range(1, iterations + 1):
         dot = sum((F.col("x")[i] * F.lit(w[i]) for i in range(n_features)), F.lit(0.0))
@@ -206,4 +212,6 @@ def logistic_gradient_descent(points: DataFrame, n_features: int, iterations: in
     wrong = F.when((F.lit(1.0) / (F.lit(1.0) + F.exp(-dot)) > 0.5) != (F.col("y") == 1), 1.0).otherwise(0.0)
     err = pts.agg(F.avg(wrong)).scalar()
     weights = pts.sparkSession.createDataFrame([(i, float(v)) for i, v in enumerate(w)], "feature int, weight double")
-    return weights.withColumn("train_error", err)
+    out = cut_lineage(weights.withColumn("train_error", err))
+    pts.unpersist()
+    return out

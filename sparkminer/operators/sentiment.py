@@ -67,23 +67,32 @@ def prepare_documents(posts: DataFrame, id_col: str = "tweet_id", text_col: str
 
 
 def document_sentiment(docs: DataFrame, scores: DataFrame) -> DataFrame:
-    """``(tweet_id, sentiment, category)``: summed scores of matching token occurrences, and the sign."""
-    toks = docs.select("tweet_id", F.explode("words").alias("word"))
-    sums = toks.join(F.broadcast(scores.select("word", "score")), "word").groupBy("tweet_id") \
-        .agg(F.sum("score").alias("s"))
-    out = docs.select("tweet_id").join(sums, "tweet_id", "left")
-    sent = F.coalesce(F.col("s"), F.lit(0)).cast("bigint")
-    return out.select("tweet_id", sent.alias("sentiment"), F.signum(sent).cast("int").alias("category"))
+    """``(tweet_id, sentiment, category)``: summed scores of matching token occurrences, and the sign.
+
+    One pass: tokens are exploded (posts without tokens kept), looked up in the broadcast lexicon
+    and summed per post, so no join back to the posts is needed.
+    """
+    toks = docs.select("tweet_id", F.explode_outer("words").alias("word"))
+    lex = F.broadcast(scores.select("word", "score"))
+    sums = toks.join(lex, "word", "left").groupBy("tweet_id").agg(F.coalesce(F.sum("score"), F.lit(0)).alias("s"))
+    sent = F.col("s").cast("bigint")
+    return sums.select("tweet_id", sent.alias("sentiment"), F.signum(sent).cast("int").alias("category"))
 
 
 def corpus_sentiment(docs: DataFrame, polarity: DataFrame, corpora: Sequence[str] = CORPORA) -> DataFrame:
-    """``(tweet_id, corpus, sentiment)``: one score per post and corpus from that corpus's found words."""
-    lex = polarity.select("corpus", "word", "score").distinct()
-    toks = docs.select("tweet_id", F.explode("words").alias("word"))
-    sums = toks.join(F.broadcast(lex), "word").groupBy("tweet_id", "corpus").agg(F.sum("score").alias("s"))
-    grid = docs.select("tweet_id", F.explode(F.array(*[F.lit(c) for c in corpora])).alias("corpus"))
-    return grid.join(sums, ["tweet_id", "corpus"], "left") \
-        .select("tweet_id", "corpus", F.coalesce("s", F.lit(0)).cast("bigint").alias("sentiment"))
+    """``(tweet_id, corpus, sentiment)``: one score per post and corpus from that corpus's found words.
+
+    Each token meets the broadcast corpus lexicons once; a post's five sums are conditional
+    aggregates of one group, then unfolded into five rows.
+    """
+    lex = F.broadcast(polarity.select("corpus", "word", "score").distinct())
+    toks = docs.select("tweet_id", F.explode_outer("words").alias("word"))
+    hits = toks.join(lex, "word", "left")
+    sums = [F.coalesce(F.sum(F.when(F.col("corpus") == c, F.col("score"))), F.lit(0)).cast("bigint").alias(f"_{i}")
+            for i, c in enumerate(corpora)]
+    wide = hits.groupBy("tweet_id").agg(*sums)
+    rows = F.array(*[F.struct(F.lit(c).alias("corpus"), F.col(f"_{i}").alias("sentiment")) for i, c in enumerate(corpora)])
+    return wide.select("tweet_id", F.explode(rows).alias("r")).select("tweet_id", "r.corpus", "r.sentiment")
 
 
 def dominant_corpus(scores: DataFrame, corpora: Sequence[str] = CORPORA) -> DataFrame:
