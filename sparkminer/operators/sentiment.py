@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkminer.functions import text as T
+from sparkminer.operators.ordering import bucketed_row_number
 
 # The five prose corpora, numbered 1-5 in this order by the dominant-corpus category.
 CORPORA = ("amber", "basalt", "cobalt", "dune", "ember")
@@ -36,8 +37,13 @@ def corpus_word_counts(lines: DataFrame, stop: DataFrame) -> DataFrame:
     """``(corpus, word, count, rank)``: stop-filtered counts, ranked within each corpus."""
     toks = corpus_tokens(lines).join(F.broadcast(stop), "word", "left_anti")
     counts = toks.groupBy("corpus", "word").agg(F.count(F.lit(1)).alias("count"))
-    w = Window.partitionBy("corpus").orderBy(F.desc("count"), F.asc("word"))
-    return counts.withColumn("rank", F.row_number().over(w)).select("corpus", "word", "count", "rank")
+    ranked = bucketed_row_number(counts, ["corpus"], [F.desc("count"), F.asc("word")], _count_word_buckets())
+    return ranked.select("corpus", "word", "count", "rank")
+
+
+def _count_word_buckets():
+    # (count desc, first two characters asc) orders like (count desc, word asc).
+    return [("_bc", F.col("count"), False), ("_bw", F.substring("word", 1, 2), True)]
 
 
 def corpus_list_counts(lines: DataFrame, lexicon: DataFrame, lists: Sequence[str] = ("positive", "negative")) -> DataFrame:
@@ -52,9 +58,9 @@ def word_polarity(counts: DataFrame, scores: DataFrame) -> DataFrame:
     s = scores.select("word", "score").distinct()
     j = counts.select("corpus", "word", "count").join(F.broadcast(s), "word")
     kind = F.when(F.col("score") > 0, "positive").when(F.col("score") < 0, "negative").otherwise("neutral")
-    w = Window.partitionBy("corpus").orderBy(F.desc("count"), F.asc("word"), F.asc("score"))
-    return j.withColumn("type", kind).withColumn("rank", F.row_number().over(w)) \
-        .select("corpus", "word", "score", "count", "type", "rank")
+    ranked = bucketed_row_number(j.withColumn("type", kind), ["corpus"],
+                                 [F.desc("count"), F.asc("word"), F.asc("score")], _count_word_buckets())
+    return ranked.select("corpus", "word", "score", "count", "type", "rank")
 
 
 def prepare_documents(posts: DataFrame, id_col: str = "tweet_id", text_col: str = "text") -> DataFrame:
