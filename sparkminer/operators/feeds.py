@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Declared nested schema of one feed item as the feed delivers it (no inference pass needed).
@@ -40,13 +40,23 @@ def joined_description(cve_col: str = "cve"):
 def current_records(items: DataFrame) -> DataFrame:
     """The current row per CVE id: latest lastmodifieddate, then feed name, then smallest description.
 
-    Rows with a null id are dropped. The window partitions by id only, so the shuffle is on the
-    document key and a re-issued id costs one extra row in its partition.
+    Rows with a null id are dropped; remaining ties prefer present configurations and impact, then the
+    earliest publisheddate. Two aggregations pick the row: the smallest description per
+    (id, lastmodifieddate, feed_name), then the greatest (lastmodifieddate, feed_name) per id. Both
+    combine map-side, so repeated copies of one record collapse before any shuffle instead of
+    being sorted together in one task.
     """
     rows = items.where(F.col("cve.cve_data_meta.id").isNotNull()).withColumn("id", F.col("cve.cve_data_meta.id")) \
         .withColumn("description", joined_description())
-    w = Window.partitionBy("id").orderBy(F.desc("lastmodifieddate"), F.desc("feed_name"), F.asc("description"))
-    return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    rest = [c for c in rows.columns if c not in ("id", "lastmodifieddate", "feed_name", "description")]
+    # Remaining ties prefer rows whose configurations and impact are present, then the earliest publication.
+    tie = [F.col("configurations").isNull().alias("_nc"), F.col("impact").isNull().alias("_ni"),
+           F.col("publisheddate").alias("_pd")]
+    first = rows.groupBy("id", "lastmodifieddate", "feed_name").agg(
+        F.min(F.struct("description", *tie, *rest)).alias("_r"))
+    best = first.groupBy("id").agg(F.max(F.struct("lastmodifieddate", "feed_name", "_r")).alias("_b"))
+    return best.select("id", F.col("_b.lastmodifieddate").alias("lastmodifieddate"),
+                       F.col("_b.feed_name").alias("feed_name"), "_b._r.*").drop("_nc", "_ni", "_pd")
 
 
 def feed_descriptions(items: DataFrame) -> DataFrame:
