@@ -77,6 +77,7 @@ JOBS: dict[str, Job] = {
     "vuln_descriptions": vuln.descriptions,
     "vuln_products": vuln.products,
     "vuln_distinct_products": vuln.distinct_products,
+    "vuln_products_all_nodes": vuln.products_all_nodes,
     "vuln_tokens_a": vuln.tokens_a,
     "vuln_tokens_b": vuln.tokens_b,
     "vuln_corpus_size": vuln.corpus_size,

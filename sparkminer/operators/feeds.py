@@ -72,7 +72,8 @@ def feed_products(records: DataFrame, all_nodes: bool = False) -> DataFrame:
     """
     nodes = F.col("configurations.nodes")
     if all_nodes:
-        matches = F.flatten(F.transform(nodes, lambda n: n["cpe_match"]))
+        # flatten() is null when any inner list is null, so nodes without matches are skipped first.
+        matches = F.flatten(F.filter(F.transform(nodes, lambda n: n["cpe_match"]), lambda m: m.isNotNull()))
     else:
         matches = F.get(nodes, 0)["cpe_match"]
     m = records.select("id", F.explode(matches).alias("m"))

@@ -39,6 +39,11 @@ def products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.feed_products(feeds.current_records(load_feed(spark, tables_dir)))
 
 
+def products_all_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item-to-product rows from the CPE names of every configuration node of the current records."""
+    return feeds.feed_products(feeds.current_records(load_feed(spark, tables_dir)), all_nodes=True)
+
+
 def distinct_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.distinct_products(products(spark, tables_dir))
 

@@ -67,3 +67,17 @@ def test_bucketed_numbering_matches_a_global_order(spark):
     got = sorted((r.token, r["pos"]) for r in search.number_in_order(df, "token", "pos", 2).collect())
     assert got == [(w, i) for i, w in enumerate(sorted(w for (w,) in words))]
     assert df.where(F.lit(False)).transform(lambda d: search.number_in_order(d, "token")).count() == 0
+
+
+def test_products_from_first_or_every_node(spark):
+    from sparkminer.operators import feeds
+
+    rows = [("A", {"nodes": [{"operator": "OR", "cpe_match": [{"vulnerable": True, "cpe23uri": "cpe:2.3:a:v:p1:1", "versionendexcluding": None}]},
+                             {"operator": "OR", "cpe_match": None},
+                             {"operator": "OR", "cpe_match": [{"vulnerable": True, "cpe23uri": "cpe:2.3", "versionendexcluding": None}]}]}),
+            ("B", None), ("C", {"nodes": []})]
+    schema = ("id string, configurations struct<nodes:array<struct<operator:string, cpe_match:array<struct<"
+              "vulnerable:boolean, cpe23uri:string, versionendexcluding:string>>>>>")
+    rec = spark.createDataFrame(rows, schema)
+    assert [tuple(r) for r in feeds.feed_products(rec).collect()] == [("A", "p1")]
+    assert sorted(tuple(r) for r in feeds.feed_products(rec, all_nodes=True).collect()) == [("A", None), ("A", "p1")]
