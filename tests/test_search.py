@@ -80,4 +80,5 @@ def test_products_from_first_or_every_node(spark):
               "vulnerable:boolean, cpe23uri:string, versionendexcluding:string>>>>>")
     rec = spark.createDataFrame(rows, schema)
     assert [tuple(r) for r in feeds.feed_products(rec).collect()] == [("A", "p1")]
-    assert sorted(tuple(r) for r in feeds.feed_products(rec, all_nodes=True).collect()) == [("A", None), ("A", "p1")]
+    got = sorted((tuple(r) for r in feeds.feed_products(rec, all_nodes=True).collect()), key=str)
+    assert got == [("A", "p1"), ("A", None)]
