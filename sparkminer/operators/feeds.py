@@ -5,21 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Declared nested schema of one feed item as the feed delivers it (no inference pass needed).
-CVE_FEED_SCHEMA = (
-    "feed_name string, "
-    "cve struct<data_type:string, data_format:string, data_version:string, "
+# Declared nested types of one feed item as the feed delivers it (no inference pass needed).
+CVE_STRUCT = (
+    "struct<data_type:string, data_format:string, data_version:string, "
     "cve_data_meta:struct<id:string, assigner:string>, "
     "problemtype:struct<problemtype_data:array<struct<description:array<struct<lang:string, value:string>>>>>, "
-    "description:struct<description_data:array<struct<lang:string, value:string>>>>, "
-    "configurations struct<cve_data_version:string, nodes:array<struct<operator:string, "
-    "cpe_match:array<struct<vulnerable:boolean, cpe23uri:string, versionendexcluding:string>>>>>, "
-    "impact struct<basemetricv3:struct<cvssv3:struct<version:string, vectorstring:string, attackvector:string, "
+    "description:struct<description_data:array<struct<lang:string, value:string>>>>"
+)
+CONFIGURATIONS_STRUCT = (
+    "struct<cve_data_version:string, nodes:array<struct<operator:string, "
+    "cpe_match:array<struct<vulnerable:boolean, cpe23uri:string, versionendexcluding:string>>>>>"
+)
+IMPACT_STRUCT = (
+    "struct<basemetricv3:struct<cvssv3:struct<version:string, vectorstring:string, attackvector:string, "
     "attackcomplexity:string, privilegesrequired:string, userinteraction:string, scope:string, "
     "confidentialityimpact:string, integrityimpact:string, availabilityimpact:string, basescore:double, "
-    "baseseverity:string>, exploitabilityscore:double, impactscore:double>>, "
-    "publisheddate string, lastmodifieddate string"
+    "baseseverity:string>, exploitabilityscore:double, impactscore:double>>"
 )
+# One row per feed item, as stored in a table of items.
+CVE_FEED_SCHEMA = (f"feed_name string, cve {CVE_STRUCT}, configurations {CONFIGURATIONS_STRUCT}, "
+                   f"impact {IMPACT_STRUCT}, publisheddate string, lastmodifieddate string")
+# A whole-file feed document: {"CVE_Items": [item, ...]}.
+CVE_FEED_FILE_SCHEMA = (f"CVE_Items array<struct<cve:{CVE_STRUCT}, configurations:{CONFIGURATIONS_STRUCT}, "
+                        f"impact:{IMPACT_STRUCT}, publisheddate:string, lastmodifieddate:string>>")
 
 CVSS_FIELDS = ("version", "vectorstring", "attackvector", "attackcomplexity", "privilegesrequired",
                "userinteraction", "scope", "confidentialityimpact", "integrityimpact", "availabilityimpact",
