@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkminer.operators import classify as M
-from sparkminer.operators import pipelines as P
+from sparkminer.operators import warehouse as P
 from sparkminer.operators import portfolio as Q
 from sparkminer.sources import jdbc
 

@@ -30,6 +30,7 @@ def test_csv_with_and_without_schema(spark, tmp_path):
 
 
 def test_whole_file_feed_flattens(spark, tmp_path):
+    # A made-up feed item for the test.
     item = {"cve": {"cve_data_meta": {"id": "CVE-1"}, "description": {"description_data": [{"lang": "en", "value": "x y"}]},
                     "problemtype": {"problemtype_data": [{"description": [{"lang": "en", "value": "CWE-79"}]}]}},
             "configurations": {"nodes": [{"operator": "OR", "cpe_match": [{"vulnerable": True, "cpe23uri": "cpe:2.3:a:v:prod:1"}]}]},

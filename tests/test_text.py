@@ -61,6 +61,7 @@ def test_sample_is_seeded_and_exact(spark):
 
 
 def test_log_markers_overlap_and_zero_rows(spark):
+    # Made-up log lines for the test.
     lines = spark.createDataFrame([("GET /error Mozilla compatible",), ("Error iPhone",), ("x error",)], "line string")
     errs = filters.log_errors(lines)
     got = {r.marker: r["count"] for r in filters.log_marker_counts(errs).collect()}
