@@ -108,7 +108,7 @@ def make_classifier(name: str, seed: int = 100):
     if name == "random_forest":
         return RandomForestClassifier(numTrees=100, maxDepth=4, maxBins=32, seed=seed)
     if name == "one_vs_rest":
-        return OneVsRest(classifier=LogisticRegression(maxIter=20, regParam=0.3))
+        return OneVsRest(classifier=LogisticRegression(maxIter=20, regParam=0.3), parallelism=4)
     raise ValueError(name)
 
 

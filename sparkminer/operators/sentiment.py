@@ -33,10 +33,12 @@ def corpus_tokens(lines: DataFrame) -> DataFrame:
     return lines.select("corpus", F.explode(T.tokens_lower_wordchars("line")).alias("word"))
 
 
-def corpus_word_counts(lines: DataFrame, stop: DataFrame) -> DataFrame:
-    """``(corpus, word, count, rank)``: stop-filtered counts, ranked within each corpus."""
+def corpus_word_counts(lines: DataFrame, stop: DataFrame, ranked: bool = True) -> DataFrame:
+    """``(corpus, word, count, rank)``: stop-filtered counts, ranked within each corpus (unless not ``ranked``)."""
     toks = corpus_tokens(lines).join(F.broadcast(stop), "word", "left_anti")
     counts = toks.groupBy("corpus", "word").agg(F.count(F.lit(1)).alias("count"))
+    if not ranked:
+        return counts
     ranked = bucketed_row_number(counts, ["corpus"], [F.desc("count"), F.asc("word")], _count_word_buckets())
     return ranked.select("corpus", "word", "count", "rank")
 
@@ -53,11 +55,13 @@ def corpus_list_counts(lines: DataFrame, lexicon: DataFrame, lists: Sequence[str
     return toks.groupBy("corpus", "list", "word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def word_polarity(counts: DataFrame, scores: DataFrame) -> DataFrame:
+def word_polarity(counts: DataFrame, scores: DataFrame, ranked: bool = True) -> DataFrame:
     """``(corpus, word, score, count, type, rank)``: counted words found in the scored lexicon."""
     s = scores.select("word", "score").distinct()
     j = counts.select("corpus", "word", "count").join(F.broadcast(s), "word")
     kind = F.when(F.col("score") > 0, "positive").when(F.col("score") < 0, "negative").otherwise("neutral")
+    if not ranked:
+        return j.withColumn("type", kind)
     ranked = bucketed_row_number(j.withColumn("type", kind), ["corpus"],
                                  [F.desc("count"), F.asc("word"), F.asc("score")], _count_word_buckets())
     return ranked.select("corpus", "word", "score", "count", "type", "rank")

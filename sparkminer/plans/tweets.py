@@ -45,8 +45,16 @@ def tweet_sentiment_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.document_sentiment(tweet_clean_tokens(spark, tables_dir), S.scored_words(lexicon(spark, tables_dir)))
 
 
+def corpus_lexicons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(corpus, word, score, count, type)``: the scored words found in each corpus (no ranking)."""
+    lines = read_table(spark, tables_dir, "corpus_lines").select("corpus", "line")
+    lex = lexicon(spark, tables_dir)
+    counts = S.corpus_word_counts(lines, S.lexicon_words(lex, "stop"), ranked=False)
+    return S.word_polarity(counts, S.scored_words(lex), ranked=False)
+
+
 def tweet_corpus_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.corpus_sentiment(tweet_clean_tokens(spark, tables_dir), scripture_word_polarity(spark, tables_dir))
+    return S.corpus_sentiment(tweet_clean_tokens(spark, tables_dir), corpus_lexicons(spark, tables_dir))
 
 
 def tweet_corpus_category(spark: SparkSession, tables_dir: str) -> DataFrame:
