@@ -84,3 +84,13 @@ def test_threshold_rounds_up():
     assert I.support_threshold(2000, 0.01, 12) == 20
     assert I.support_threshold(150, 0.01, 12) == 12
     assert I.support_threshold(2001, 0.01, 0) == 21
+
+
+def test_large_baskets_take_the_join_path_with_the_same_pairs(spark):
+    rnd = random.Random(9)
+    raw = [sorted(rnd.sample(range(30), rnd.randint(0, 12))) for _ in range(40)]
+    df = spark.createDataFrame(list(enumerate(raw)), "basket_id long, items array<bigint>")
+    in_place = sorted(tuple(r) for r in I.basket_pairs(df).collect())
+    joined = sorted(tuple(r) for r in I.basket_pairs(df, large=3).collect())
+    want = sorted((i, a, b) for i, items in enumerate(raw) for a, b in itertools.combinations(items, 2))
+    assert in_place == joined == want
