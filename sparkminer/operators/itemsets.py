@@ -37,23 +37,22 @@ def prune_baskets(baskets: DataFrame, keep_items: DataFrame) -> DataFrame:
     return occ.groupBy("basket_id").agg(F.array_sort(F.collect_list("item")).alias("items"))
 
 
-# Baskets larger than this expand their pairs through a join instead of inside one task.
-LARGE_BASKET = 2000
-
-
-def basket_pairs(baskets: DataFrame, large: int = LARGE_BASKET) -> DataFrame:
+def basket_pairs(baskets: DataFrame, large: int | None = None) -> DataFrame:
     """``(basket_id, item_a, item_b)`` for every pair a < b of each (sorted) basket.
 
-    Ordinary baskets expand in place (position-explode, then the tail slice). A basket with more
-    than ``large`` items would put its quadratic pair count into one task, so such baskets are
-    exploded to (basket, item) rows and self-joined on the basket id, which adaptive execution
-    splits across tasks as a skewed join key.
+    Baskets expand in place (position-explode, then the tail slice), which is the cheapest plan
+    when baskets are of ordinary size. With ``large`` set, baskets of more than ``large`` items are
+    instead exploded to (basket, item) rows and self-joined on the basket id, which adaptive
+    execution splits across tasks as a skewed join key, so one giant basket cannot put its
+    quadratic pair count into a single task.
     """
     n = F.size("items")
-    small = baskets.where(n <= large)
+    small = baskets if large is None else baskets.where(n <= large)
     first = small.select("basket_id", "items", F.posexplode("items").alias("pos", "item_a"))
     in_place = first.select("basket_id", "item_a",
                             F.explode(F.slice("items", F.col("pos") + 2, F.size("items"))).alias("item_b"))
+    if large is None:
+        return in_place
     occ = baskets.where(n > large).select("basket_id", F.explode("items").alias("item"))
     a = occ.select("basket_id", F.col("item").alias("item_a"))
     b = occ.select("basket_id", F.col("item").alias("item_b"))
