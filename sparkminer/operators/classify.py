@@ -127,8 +127,36 @@ def featurize(labeled: DataFrame, pipeline: Pipeline) -> tuple[DataFrame, DataFr
     return cut_lineage(model.transform(train).select(*cols)), cut_lineage(model.transform(test).select(*cols))
 
 
+def active_features(train: DataFrame, features: str = "features") -> list[int]:
+    """Indices of features that are non-zero in some training row (a vector-sized result)."""
+    from pyspark.ml.stat import Summarizer
+
+    nnz = train.select(Summarizer.metrics("numNonZeros").summary(F.col(features)).alias("s")).first()["s"]
+    return [int(i) for i, v in enumerate(nnz.numNonZeros.toArray()) if v > 0]
+
+
+def slice_features(train: DataFrame, test: DataFrame, indices: list[int]) -> tuple[DataFrame, DataFrame]:
+    from pyspark.ml.feature import VectorSlicer
+
+    sl = VectorSlicer(inputCol="features", outputCol="_sliced", indices=indices)
+
+    def apply(df: DataFrame) -> DataFrame:
+        return sl.transform(df).drop("features").withColumnRenamed("_sliced", "features")
+
+    return apply(train), apply(test)
+
+
 def fit_predict(name: str, train: DataFrame, test: DataFrame) -> DataFrame:
-    """``(tweet_id, label, prediction[, probability])`` on the test rows."""
+    """``(tweet_id, label, prediction[, probability])`` on the test rows.
+
+    A single decision tree is fitted on the features that occur in training rows only: a feature
+    that is zero in every training row can never split, and slicing keeps the feature order, so
+    the tree is unchanged while each pass aggregates far fewer histograms.
+    """
+    if name == "decision_tree":
+        idx = active_features(train)
+        if idx:
+            train, test = slice_features(train, test, idx)
     model = make_classifier(name).fit(train)
     pred = model.transform(test)
     cols = [F.col("tweet_id"), F.col("label"), F.col("prediction")]

@@ -110,3 +110,16 @@ def test_naive_bayes_top_predictions_law(spark, mid_tables):
     assert all(r.prediction == 0.0 for r in top)
     probs = [r.probability0 for r in top]
     assert probs == sorted(probs, reverse=True)
+
+
+def test_sliced_tree_equals_full_tree(spark, mid_tables):
+    from pyspark.ml.classification import DecisionTreeClassifier
+    from pyspark.ml.functions import vector_to_array
+
+    lab = tweets._sentiment_posts(spark, mid_tables)
+    train, test = M.featurize(lab, M.tfidf_pipeline())
+    sliced = M.fit_predict("decision_tree", train, test).orderBy("tweet_id").collect()
+    full = DecisionTreeClassifier(maxDepth=3, impurity="gini", seed=100).fit(train).transform(test) \
+        .select("tweet_id", "label", "prediction", vector_to_array("probability").alias("probability")) \
+        .orderBy("tweet_id").collect()
+    assert sliced == full
