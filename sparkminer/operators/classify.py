@@ -220,7 +220,7 @@ def logistic_gradient_descent(points: DataFrame, n_features: int, iterations: in
     """``(feature, weight, train_error)``: full-batch L2 logistic regression, no intercept, zero start.
 
     Step t uses s = 1/sqrt(t): ``w = w (1 - reg s) - s mean((sigmoid(w.x) - y) x)``; one distributed
-    aggregate per step, and only the weight vector returns to the driver. Stops after step t >= 2
+    aggregate per step, and only the weight vector returns to the Spark driver. Stops after step t >= 2
     when the change is below ``tol * max(|w|, 1)``.
     """
     pts = cut_lineage(with_parallelism(points.select("y", "x"))).persist()
