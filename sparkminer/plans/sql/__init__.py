@@ -15,3 +15,8 @@ def oracle_queries() -> dict[str, str]:
         if f.name.endswith(".sql"):
             out[f.name[:-4]] = f.read_text(encoding="utf-8")
     return out
+
+
+def reference_sql(name: str) -> str:
+    """The reference SQL of one job, from ``<name>.sql`` beside this module."""
+    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
