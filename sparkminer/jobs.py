@@ -61,6 +61,7 @@ JOBS: dict[str, Job] = {
     "tweet_sentiment_labels": tweets.tweet_sentiment_labels,
     "tweet_corpus_sentiment": tweets.tweet_corpus_sentiment,
     "tweet_corpus_category": tweets.tweet_corpus_category,
+    "tweet_corpus_sentiment_wide": tweets.tweet_corpus_sentiment_wide,
     # visit stream
     "visit_parse": visits.visit_parse,
     "abandoned_carts": visits.abandoned_carts,

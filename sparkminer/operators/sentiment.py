@@ -105,6 +105,12 @@ def corpus_sentiment(docs: DataFrame, polarity: DataFrame, corpora: Sequence[str
     return wide.select("tweet_id", F.explode(rows).alias("r")).select("tweet_id", "r.corpus", "r.sentiment")
 
 
+def corpus_sentiment_wide(scores: DataFrame, corpora: Sequence[str] = CORPORA) -> DataFrame:
+    """``(tweet_id, <corpus>...)``: one row per post with one score column per corpus (a fixed pivot)."""
+    cols = [F.max(F.when(F.col("corpus") == c, F.col("sentiment"))).alias(c) for c in corpora]
+    return scores.groupBy("tweet_id").agg(*cols)
+
+
 def dominant_corpus(scores: DataFrame, corpora: Sequence[str] = CORPORA) -> DataFrame:
     """``(tweet_id, category)``: 1-based number of the corpus with the strictly largest |score|; 0 on a tie."""
     cols = [F.max(F.when(F.col("corpus") == c, F.abs("sentiment"))).alias(f"_{i}") for i, c in enumerate(corpora)]

@@ -57,6 +57,10 @@ def tweet_corpus_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.corpus_sentiment(tweet_clean_tokens(spark, tables_dir), corpus_lexicons(spark, tables_dir))
 
 
+def tweet_corpus_sentiment_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.corpus_sentiment_wide(tweet_corpus_sentiment(spark, tables_dir))
+
+
 def tweet_corpus_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.dominant_corpus(tweet_corpus_sentiment(spark, tables_dir))
 
