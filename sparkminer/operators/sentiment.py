@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sparkminer.functions import text as T
 from sparkminer.operators.ordering import bucketed_row_number
+from sparkminer.operators.text import word_count_filtered
 
 # The five prose corpora, numbered 1-5 in this order by the dominant-corpus category.
 CORPORA = ("amber", "basalt", "cobalt", "dune", "ember")
@@ -35,8 +36,7 @@ def corpus_tokens(lines: DataFrame) -> DataFrame:
 
 def corpus_word_counts(lines: DataFrame, stop: DataFrame, ranked: bool = True) -> DataFrame:
     """``(corpus, word, count, rank)``: stop-filtered counts, ranked within each corpus (unless not ``ranked``)."""
-    toks = corpus_tokens(lines).join(F.broadcast(stop), "word", "left_anti")
-    counts = toks.groupBy("corpus", "word").agg(F.count(F.lit(1)).alias("count"))
+    counts = word_count_filtered(lines, stop, "exclude", by=("corpus",))
     if not ranked:
         return counts
     ranked = bucketed_row_number(counts, ["corpus"], [F.desc("count"), F.asc("word")], _count_word_buckets())

@@ -91,6 +91,35 @@ def parse_lexicon(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.select(F.get(f, 0).alias("word"), F.get(f, 1).try_cast("int").alias("score"))
 
 
+def read_baskets(spark: SparkSession, path: str) -> DataFrame:
+    """Basket files, one space-separated basket per line, numbered by a stable per-line id."""
+    lines = read_text_lines(spark, path).select(F.col("value").alias("line"))
+    return parse_baskets(lines.withColumn("basket_id", F.monotonically_increasing_id()))
+
+
+def read_edges(spark: SparkSession, path: str) -> DataFrame:
+    """Link files: the first two white-space fields of each line as ``(src, dst)``."""
+    return parse_edges(read_text_lines(spark, path).select(F.col("value").alias("line")))
+
+
+def read_adjacency(spark: SparkSession, path: str) -> DataFrame:
+    """``vertex<TAB or space>n1,n2,...`` files as an undirected ``(src, dst)`` edge table."""
+    f = F.split(strip("value"), r"(?U)\s+", 2)
+    rows = read_text_lines(spark, path).select(F.get(f, 0).try_cast("bigint").alias("vertex"),
+                                               F.coalesce(F.get(f, 1), F.lit("")).alias("neighbors"))
+    return parse_adjacency(rows.where(F.col("vertex").isNotNull()))
+
+
+def read_labeled_points(spark: SparkSession, path: str) -> DataFrame:
+    """Numeric rows, label first, as ``(label, features)``."""
+    return parse_labeled_points(read_text_lines(spark, path).select(F.col("value").alias("line")))
+
+
+def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
+    """Tab-separated ``word<TAB>score`` files, or plain word lists (null score)."""
+    return parse_lexicon(read_text_lines(spark, path).select(F.col("value").alias("line")))
+
+
 def write_text(df: DataFrame, path: str, sep: str = "\t", single_file: bool = False, mode: str = "overwrite") -> None:
     """Write each row as one delimited text line (nulls as empty fields)."""
     line = F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])

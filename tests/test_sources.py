@@ -70,3 +70,16 @@ def test_topic_batch_write_appends_messages(spark, tmp_path):
     topics.write_topic(df, "last_action", "last_action", "longlastaction", out)
     rows = spark.read.parquet(out).collect()
     assert len(rows) == 2 and rows[0].key == "FAQ" and rows[0].topic == "longlastaction"
+
+
+def test_file_readers(spark, tmp_path):
+    (tmp_path / "b.txt").write_text("1 2 3\n2 3\n")
+    assert sorted(r["items"] for r in files.read_baskets(spark, str(tmp_path / "b.txt")).collect()) == [[1, 2, 3], [2, 3]]
+    (tmp_path / "e.txt").write_text("1 2\n2 3\n")
+    assert sorted(tuple(r) for r in files.read_edges(spark, str(tmp_path / "e.txt")).collect()) == [("1", "2"), ("2", "3")]
+    (tmp_path / "a.txt").write_text("1\t2,3\n2\t3\n4\t\n")
+    assert sorted(tuple(r) for r in files.read_adjacency(spark, str(tmp_path / "a.txt")).collect()) == [(1, 2), (1, 3), (2, 3)]
+    (tmp_path / "p.txt").write_text("1,0.5,2\n")
+    assert files.read_labeled_points(spark, str(tmp_path / "p.txt")).first().features == [0.5, 2.0]
+    (tmp_path / "l.txt").write_text("good\t3\nbad\t-2\n")
+    assert sorted(tuple(r) for r in files.read_lexicon(spark, str(tmp_path / "l.txt")).collect()) == [("bad", -2), ("good", 3)]
