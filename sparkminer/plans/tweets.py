@@ -157,15 +157,20 @@ def compare_models(labeled: DataFrame) -> DataFrame:
     Count and hashed TF-IDF features are fitted on the training rows once, checkpointed, and
     reused by every model.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     spark = labeled.sparkSession
     count_train, count_test = M.featurize(labeled, M.count_pipeline())
     tfidf_train, tfidf_test = M.featurize(labeled, M.tfidf_pipeline())
-    rows = []
-    for name in M.MODEL_NAMES:
+
+    def score(name: str) -> tuple[str, float, float]:
         train, test = (count_train, count_test) if name == "logistic_count" else (tfidf_train, tfidf_test)
-        pred = M.fit_predict(name, train, test)
-        m = M.metrics_weighted(pred).first()
-        rows.append((name, float(m["weighted_f1"] or 0.0), float(m["accuracy"] or 0.0)))
+        m = M.metrics_weighted(M.fit_predict(name, train, test)).first()
+        return name, float(m["weighted_f1"] or 0.0), float(m["accuracy"] or 0.0)
+
+    # The models are independent; fitting a few at once lets their Spark jobs share the executors.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        rows = list(pool.map(score, M.MODEL_NAMES))
     return spark.createDataFrame(rows, "model string, f1 double, accuracy double")
 
 
