@@ -1,0 +1,33 @@
+"""Connected components of an edge table by alternating star steps."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sparkminer.session import cut_lineage
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (the smallest id it reaches) for every end of the edges (a, b).
+
+    Each step re-hangs a node's neighbours onto its smallest one, so the number of steps grows with the
+    logarithm of the longest path.  Every step is a partial aggregation and an equi-join, never a collected
+    neighbour list.  Loops and repeated edges do no harm; edges with a null end are ignored.
+    """
+    stars = cut_lineage(edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    seen = None
+    while True:
+        mark = tuple(stars.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())
+        if mark == seen or not mark[0]:
+            break
+        seen = mark
+        both = stars.union(stars.select("v", "u"))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        low = large.groupBy("u").agg(F.min("v").alias("m"))
+        hung = large.join(low, "u")
+        stars = cut_lineage(hung.select("u", F.col("m").alias("v"))
+                            .union(hung.where("v <> m").select("v", "m")).distinct())
+    return stars.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
+        stars.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())

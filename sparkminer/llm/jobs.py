@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkminer.llm import line_chunks, personal_data
+from sparkminer.llm import line_chunks, near_dedup, personal_data
 from sparkminer.session import read_table
 
 
@@ -16,3 +16,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where e-mail addresses, IP addresses, card numbers and phone numbers stand in every document."""
     return personal_data.summarize(personal_data.find_personal_data(read_table(spark, tables_dir, "documents")))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to, and whether it is the one to keep."""
+    return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"))
