@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkminer.llm import line_chunks, near_dedup, personal_data
+from sparkminer.llm import exact_dedup, line_chunks, mixing, near_dedup, packing, personal_data
 from sparkminer.session import read_table
 
 
@@ -21,3 +23,19 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to, and whether it is the one to keep."""
     return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document, which of the documents with the same text stays."""
+    return exact_dedup.exact_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often a training mix with weighted sources takes each document."""
+    return mixing.mix_sources(read_table(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's place in training sequences of 1024 tokens; tokenizers lie in ``TOKENIZER_DIR`` by default."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.tiktoken"), keep_ids=False)
