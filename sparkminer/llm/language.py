@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +42,7 @@ def trigram_features(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def text_chunks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Runs of values (from, to) with their bytes, blanks between them, and the first byte of each."""
-    sizes, at = pa.compute.binary_length(column).to_numpy(), 0
+    sizes, at = pc.binary_length(column).to_numpy(), 0
     ends = np.cumsum(sizes)
     while at < len(sizes):
         to = max(at + 1, int(np.searchsorted(ends, ends[at] - sizes[at] + CHUNK_BYTES, "right")))
