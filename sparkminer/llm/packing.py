@@ -170,7 +170,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     ``sequence_id``, ``offset`` and, with ``keep_ids``, the ``ids``.  A null text counts as empty and gives a
     piece with the end id only.  Repeated rows and null ids are packed like any other.  Other columns are ignored.
     """
-    pieces = stored(token_pieces(docs, id_col, text_col, tokenizer_file, length, end_id, keep_ids), "token_pieces")
+    tokens = stored(token_pieces(docs, id_col, text_col, tokenizer_file, length, end_id, keep_ids)
+                    .withColumn("piece", F.monotonically_increasing_id()), "token_pieces")
+    pieces = tokens.drop("ids")  # the ids are moved once, when every piece has its place
     step = max(1, length // STEPS)
     pieces = pieces.withColumn("steps", F.ceil(F.col("length") / step))
     # at most one row for each step
@@ -189,5 +191,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     placed = ranked.join(F.broadcast(places), (F.col("steps") == F.col("size")) & (F.col("rank") >= F.col("low")) & (F.col("rank") < F.col("high")))
     placed = placed.withColumn("sequence_id", F.col("first") + F.floor((F.col("rank") - F.col("low")) / F.col("copies")))
     earlier = Window.partitionBy("sequence_id").orderBy("steps", "rank").rowsBetween(Window.unboundedPreceding, -1)
-    return placed.select(F.col("id").alias(id_col), "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
-                         F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("offset"), *["ids"] * keep_ids)
+    placed = placed.withColumn("offset", F.coalesce(F.sum("length").over(earlier), F.lit(0)))
+    if keep_ids:
+        placed = placed.join(tokens.select("piece", "ids"), "piece")
+    return placed.select(F.col("id").alias(id_col), "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *["ids"] * keep_ids)

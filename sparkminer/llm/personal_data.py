@@ -58,7 +58,7 @@ def iban_ok(value: Column) -> Column:
         code = F.ascii(ch)
         return F.when(code >= 65, (acc * 100 + code - 55) % 97).otherwise((acc * 10 + code - 48) % 97)
 
-    return F.length(s).between(15, 34) & (F.aggregate(F.split(moved, "(?!^)"), F.lit(0), step) == 1)
+    return F.length(s).between(15, 34) & (F.aggregate(F.filter(F.split(moved, ""), lambda c: c != ""), F.lit(0), step) == 1)
 
 
 FINDERS = {
