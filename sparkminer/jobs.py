@@ -23,6 +23,8 @@ JOBS: dict[str, Job] = {
     "basket_candidate_triples": baskets.basket_candidate_triples,
     "basket_triple_support": baskets.basket_triple_support,
     "basket_frequent_itemsets": baskets.basket_frequent_itemsets,
+    "basket_frequent_itemsets_fraction": baskets.basket_frequent_itemsets_fraction,
+    "basket_association_rules": baskets.basket_association_rules,
     "son_candidate_pairs": baskets.son_candidate_pairs,
     "son_frequent_pairs": baskets.son_frequent_pairs,
     "pairs_in_all_chunks": baskets.pairs_in_all_chunks,
@@ -56,6 +58,7 @@ JOBS: dict[str, Job] = {
     "corpus_model_comparison": tweets.corpus_model_comparison,
     "scripture_word_counts": tweets.scripture_word_counts,
     "scripture_lexicon_word_counts": tweets.scripture_lexicon_word_counts,
+    "word_count_filtered_lists": tweets.word_count_filtered_lists,
     "scripture_word_polarity": tweets.scripture_word_polarity,
     "tweet_clean_tokens": tweets.tweet_clean_tokens,
     "tweet_sentiment_labels": tweets.tweet_sentiment_labels,

@@ -100,7 +100,7 @@ def tfidf_pipeline(num_features: int = 30000, min_doc_freq: int = 5) -> Pipeline
 
 def make_classifier(name: str, seed: int = 100):
     if name in ("logistic_count", "logistic_tfidf"):
-        return LogisticRegression(maxIter=20, regParam=0.3, elasticNetParam=0.0)
+        return LogisticRegression(maxIter=20, regParam=0.3, elasticNetParam=0.0, family="multinomial")
     if name == "naive_bayes":
         return NaiveBayes(smoothing=1.0, modelType="multinomial")
     if name == "decision_tree":
@@ -112,15 +112,18 @@ def make_classifier(name: str, seed: int = 100):
     raise ValueError(name)
 
 
-def with_parallelism(df: DataFrame) -> DataFrame:
-    """At least one partition per core for model fitting (small inputs are coalesced by AQE)."""
-    n = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+def evenly_dealt(df: DataFrame, key: str) -> DataFrame:
+    """Rows dealt by key into the session's number of shuffle partitions, sorted within each.
+
+    Spark seeds the sampling of a forest by partition, so models depend on this setting and on nothing else.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, key).sortWithinPartitions(key)
 
 
 def featurize(labeled: DataFrame, pipeline: Pipeline) -> tuple[DataFrame, DataFrame]:
     """Fit the feature pipeline on the training rows only; return checkpointed (train, test) features."""
-    train = with_parallelism(labeled.where(F.col("split") == "train"))
+    train = evenly_dealt(labeled.where(F.col("split") == "train"), "tweet_id")
     test = labeled.where(F.col("split") == "test")
     model = pipeline.fit(train)
     cols = ["tweet_id", "label", "features"]
@@ -223,12 +226,14 @@ def logistic_gradient_descent(points: DataFrame, n_features: int, iterations: in
     aggregate per step, and only the weight vector returns to the Spark driver. Stops after step t >= 2
     when the change is below ``tol * max(|w|, 1)``.
     """
-    pts = cut_lineage(with_parallelism(points.select("y", "x"))).persist()
+    # equal points count once, with a weight
+    pts = cut_lineage(points.groupBy("y", "x").agg(F.count(F.lit(1)).alias("n"))).persist()
+    total = float(pts.agg(F.sum("n")).first()[0] or 1)
     w = [0.0] * n_features
     for t in range(1, iterations + 1):
         dot = sum((F.col("x")[i] * F.lit(w[i]) for i in range(n_features)), F.lit(0.0))
         err = F.lit(1.0) / (F.lit(1.0) + F.exp(-dot)) - F.col("y")
-        g = pts.agg(*[F.avg(err * F.col("x")[i]).alias(f"g{i}") for i in range(n_features)]).first()
+        g = pts.agg(*[(F.sum(err * F.col("x")[i] * F.col("n")) / total).alias(f"g{i}") for i in range(n_features)]).first()
         s = 1.0 / math.sqrt(t)
         new = [w[i] * (1.0 - reg * s) - s * (g[i] or 0.0) for i in range(n_features)]
         diff = math.sqrt(sum((a - b) ** 2 for a, b in zip(new, w)))
@@ -238,7 +243,7 @@ def logistic_gradient_descent(points: DataFrame, n_features: int, iterations: in
             break
     dot = sum((F.col("x")[i] * F.lit(w[i]) for i in range(n_features)), F.lit(0.0))
     wrong = F.when((F.lit(1.0) / (F.lit(1.0) + F.exp(-dot)) > 0.5) != (F.col("y") == 1), 1.0).otherwise(0.0)
-    err = pts.agg(F.avg(wrong)).scalar()
+    err = pts.agg(F.sum(wrong * F.col("n")) / total).scalar()
     weights = pts.sparkSession.createDataFrame([(i, float(v)) for i, v in enumerate(w)], "feature int, weight double")
     out = cut_lineage(weights.withColumn("train_error", err))
     pts.unpersist()

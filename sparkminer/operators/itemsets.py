@@ -37,27 +37,13 @@ def prune_baskets(baskets: DataFrame, keep_items: DataFrame) -> DataFrame:
     return occ.groupBy("basket_id").agg(F.array_sort(F.collect_list("item")).alias("items"))
 
 
-def basket_pairs(baskets: DataFrame, large: int | None = None) -> DataFrame:
-    """``(basket_id, item_a, item_b)`` for every pair a < b of each (sorted) basket.
-
-    Baskets expand in place (position-explode, then the tail slice), which is the cheapest plan
-    when baskets are of ordinary size. With ``large`` set, baskets of more than ``large`` items are
-    instead exploded to (basket, item) rows and self-joined on the basket id, which adaptive
-    execution splits across tasks as a skewed join key, so one giant basket cannot put its
-    quadratic pair count into a single task.
+def basket_pairs(baskets: DataFrame) -> DataFrame:
+    """``(basket_id, item_a, item_b)`` for every pair a < b of each (sorted) basket, expanded in place.
+
+    Prune the baskets to frequent items first; the support fraction then bounds their length.
     """
-    n = F.size("items")
-    small = baskets if large is None else baskets.where(n <= large)
-    first = small.select("basket_id", "items", F.posexplode("items").alias("pos", "item_a"))
-    in_place = first.select("basket_id", "item_a",
-                            F.explode(F.slice("items", F.col("pos") + 2, F.size("items"))).alias("item_b"))
-    if large is None:
-        return in_place
-    occ = baskets.where(n > large).select("basket_id", F.explode("items").alias("item"))
-    a = occ.select("basket_id", F.col("item").alias("item_a"))
-    b = occ.select("basket_id", F.col("item").alias("item_b"))
-    joined = a.join(b, "basket_id").where(F.col("item_a") < F.col("item_b"))
-    return in_place.unionByName(joined.select("basket_id", "item_a", "item_b"))
+    first = baskets.select("basket_id", "items", F.posexplode("items").alias("pos", "item_a"))
+    return first.select("basket_id", "item_a", F.explode(F.slice("items", F.col("pos") + 2, F.size("items"))).alias("item_b"))
 
 
 def pair_counts(baskets: DataFrame) -> DataFrame:
@@ -166,6 +152,21 @@ def frequent_itemsets_fpgrowth(baskets: DataFrame, min_support: int, n_baskets:
                                      F.col("freq").alias("support"))
 
 
+def association_rules(itemsets: DataFrame, n_baskets: int) -> DataFrame:
+    """``(antecedent, consequent, support, confidence, lift)`` of the rules that hold in at least half of the cases.
+
+    ``itemsets`` (items, size, support) holds every frequent set, so also the parts of each.
+    """
+    rules = itemsets.where("size > 1").select("items", "support", F.explode("items").alias("consequent"))
+    rules = rules.select(F.array_remove("items", F.col("consequent")).alias("antecedent"), "consequent", "support")
+    before = itemsets.select(F.col("items").alias("antecedent"), F.col("support").alias("antecedent_support"))
+    after = itemsets.where("size = 1").select(F.col("items")[0].alias("consequent"), F.col("support").alias("consequent_support"))
+    confidence = F.col("support") / F.col("antecedent_support")
+    return (rules.join(before, "antecedent").where("2 * support >= antecedent_support").join(after, "consequent")
+            .select("antecedent", "consequent", "support", confidence.alias("confidence"),
+                    (confidence / (F.col("consequent_support") / F.lit(n_baskets))).alias("lift")))
+
+
 def son_candidates(baskets: DataFrame, chunk_col: str, local_support: int) -> DataFrame:
     """SON pass 1: ``(item_a, item_b)`` pairs frequent within at least one chunk."""
     return chunk_pair_counts(baskets, chunk_col, local_support).select("item_a", "item_b").distinct()

@@ -60,12 +60,15 @@ def solve_min_variance(cov: np.ndarray, means: np.ndarray, target: float) -> np.
     rhs[n + 1] = 1.0
     if not np.all(np.isfinite(k)):
         return None
-    try:
-        if np.linalg.cond(k) > 1e12:
-            return None
-        return np.linalg.solve(k, rhs)[:n]
-    except np.linalg.LinAlgError:
+    # returns are tiny next to the ones, so rows and columns are scaled before the rank is judged
+    rows = np.abs(k).max(1, keepdims=True)
+    if not rows.all():
         return None
+    columns = np.abs(k / rows).max(0)
+    scaled = k / rows / columns
+    if np.linalg.matrix_rank(scaled) < n + 2:
+        return None
+    return (np.linalg.solve(scaled, rhs / rows[:, 0]) / columns)[:n]
 
 
 def _solve_group(pdf: pd.DataFrame) -> pd.DataFrame:

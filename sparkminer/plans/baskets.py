@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkminer.operators import itemsets as I
-from sparkminer.session import read_table, run_dir
+from sparkminer.session import cut_lineage, read_table, run_dir
 from sparkminer.sources import files
 
 PAIR_FRACTION = 0.01
@@ -46,8 +46,23 @@ def basket_triple_support(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def basket_frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Itemsets of every size, by parallel FP-growth."""
     b = baskets(spark, tables_dir)
-    return I.frequent_itemsets(b, threshold(b, ITEMSET_FRACTION))
+    n = b.count()
+    return I.frequent_itemsets_fpgrowth(b, I.support_threshold(n, ITEMSET_FRACTION, MIN_BASKETS), n)
+
+
+def basket_frequent_itemsets_fraction(spark: SparkSession, tables_dir: str, fraction: float = 0.002,
+                                      floor: int = MIN_BASKETS) -> DataFrame:
+    """Itemsets that reach both a fraction of all baskets and a number of baskets."""
+    b = baskets(spark, tables_dir)
+    n = b.count()
+    return I.frequent_itemsets_fpgrowth(b, I.support_threshold(n, fraction, floor), n)
+
+
+def basket_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which item do baskets with these items also hold in at least half of the cases, and how far above chance?"""
+    return I.association_rules(cut_lineage(basket_frequent_itemsets(spark, tables_dir)), baskets(spark, tables_dir).count())
 
 
 def _chunked(b: DataFrame) -> DataFrame:

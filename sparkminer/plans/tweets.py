@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkminer.operators.text import rank_within
 from sparkminer.operators import classify as M
 from sparkminer.operators import sentiment as S
 from sparkminer.session import cut_lineage, read_table
@@ -31,6 +32,12 @@ def scripture_lexicon_word_counts(spark: SparkSession, tables_dir: str) -> DataF
     return S.corpus_list_counts(lines, lexicon(spark, tables_dir))
 
 
+def word_count_filtered_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per corpus, the words of the positive and of the negative list with their counts, commonest first."""
+    counts = scripture_lexicon_word_counts(spark, tables_dir)
+    return rank_within(counts, ("corpus", "list"), [F.desc("count"), F.asc("word")])
+
+
 def scripture_word_polarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.word_polarity(scripture_word_counts(spark, tables_dir), S.scored_words(lexicon(spark, tables_dir)))
 

@@ -86,11 +86,29 @@ def test_threshold_rounds_up():
     assert I.support_threshold(2001, 0.01, 0) == 21
 
 
-def test_large_baskets_take_the_join_path_with_the_same_pairs(spark):
+def test_pairs_of_baskets_match_combinations(spark):
     rnd = random.Random(9)
     raw = [sorted(rnd.sample(range(30), rnd.randint(0, 12))) for _ in range(40)]
     df = spark.createDataFrame(list(enumerate(raw)), "basket_id long, items array<bigint>")
-    in_place = sorted(tuple(r) for r in I.basket_pairs(df).collect())
-    joined = sorted(tuple(r) for r in I.basket_pairs(df, large=3).collect())
     want = sorted((i, a, b) for i, items in enumerate(raw) for a, b in itertools.combinations(items, 2))
-    assert in_place == joined == want
+    assert sorted(tuple(r) for r in I.basket_pairs(df).collect()) == want
+
+
+def test_association_rules_match_brute_force(spark):
+    rnd = random.Random(4)
+    raw = [sorted(rnd.sample(range(6), rnd.randint(1, 5))) for _ in range(60)]
+    df = spark.createDataFrame(list(enumerate(raw)), "basket_id long, items array<bigint>")
+
+    def support(items):
+        return sum(set(items) <= set(b) for b in raw)
+
+    want = {}
+    for k in range(2, 7):
+        for items in itertools.combinations(range(6), k):
+            for c in items if support(items) >= 5 else ():
+                rest = tuple(i for i in items if i != c)
+                if 2 * support(items) >= support(rest):
+                    want[rest, c] = (support(items), support(items) / support(rest) / (support([c]) / 60))
+    rules = I.association_rules(I.frequent_itemsets_fpgrowth(df, 5, 60), 60).collect()
+    assert {(tuple(r.antecedent), r.consequent): r.support for r in rules} == {k: v[0] for k, v in want.items()}
+    assert all(abs(r.lift - want[tuple(r.antecedent), r.consequent][1]) < 1e-9 for r in rules)
