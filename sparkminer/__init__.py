@@ -2,7 +2,7 @@
 
 Layout:
   sources/    readers and writers (files, JDBC tables, message topics)
-  functions/  column-expression helpers (tokenizers, cleaners, hashing)
+  functions/  column-expression helpers (tokenizers, cleaners)
   operators/  DataFrame -> DataFrame building blocks
   streaming/  Structured Streaming jobs over the visit topic
   plans/      end-to-end jobs: read the tables of a folder, run operators, write outputs

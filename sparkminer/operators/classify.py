@@ -17,7 +17,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkminer.functions.hashing import bucket_column
 from sparkminer.session import cut_lineage
 
 # ---- relational feature tables ----------------------------------------------------------------
@@ -45,10 +44,10 @@ def count_feature_rows(docs: DataFrame, min_df: int = 5, vocab_size: int = 30000
 
 def hashed_tfidf_rows(docs: DataFrame, num_features: int = 30000, min_doc_freq: int = 5) -> DataFrame:
     """``(tweet_id, bucket, value)``: hashed term counts times idf; buckets under ``min_doc_freq`` zeroed."""
-    occ = term_occurrences(docs)
-    terms = occ.select("token").distinct()
-    buckets = terms.withColumn("bucket", bucket_column("token", num_features))
-    tf = occ.join(buckets, "token").groupBy("tweet_id", "bucket").agg(F.sum("count").alias("tf"))
+    hashed = HashingTF(inputCol="words", outputCol="hashed", numFeatures=num_features).transform(docs)
+    vector = F.unwrap_udt("hashed")
+    tf = hashed.select("tweet_id", F.explode(F.arrays_zip(vector["indices"].alias("bucket"), vector["values"].alias("tf"))).alias("t")) \
+        .select("tweet_id", "t.bucket", "t.tf")
     m = docs.agg(F.count(F.lit(1)).alias("m")).scalar()
     df = tf.groupBy("bucket").agg(F.count(F.lit(1)).alias("df"))
     idf = df.select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +47,7 @@ def joined_description(cve_col: str = "cve"):
     return F.coalesce(F.concat_ws(" ", vals), F.lit(""))
 
 
-def current_records(items: DataFrame) -> DataFrame:
+def current_records(items: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
     """The current row per CVE id: latest lastmodifieddate, then feed name, then smallest description.
 
     Rows with a null id are dropped; remaining ties prefer present configurations and impact, then the
@@ -53,13 +55,16 @@ def current_records(items: DataFrame) -> DataFrame:
     (id, lastmodifieddate, feed_name), then the greatest (lastmodifieddate, feed_name) per id. Both
     combine map-side, so repeated copies of one record collapse before any shuffle instead of
     being sorted together in one task.
+
+    Only the named ``fields`` are carried along with id, dates, feed and description; by default all are.
     """
     rows = items.where(F.col("cve.cve_data_meta.id").isNotNull()).withColumn("id", F.col("cve.cve_data_meta.id")) \
         .withColumn("description", joined_description())
-    rest = [c for c in rows.columns if c not in ("id", "lastmodifieddate", "feed_name", "description")]
+    rest = [c for c in rows.columns if c not in ("id", "lastmodifieddate", "feed_name", "description")
+            and (fields is None or c in fields)]
     # Remaining ties prefer rows whose configurations and impact are present, then the earliest publication.
     tie = [F.col("configurations").isNull().alias("_nc"), F.col("impact").isNull().alias("_ni"),
-           F.col("publisheddate").alias("_pd")]
+           F.col("publisheddate").alias("_pd")] if rest else []
     first = rows.groupBy("id", "lastmodifieddate", "feed_name").agg(
         F.min(F.struct("description", *tie, *rest)).alias("_r"))
     best = first.groupBy("id").agg(F.max(F.struct("lastmodifieddate", "feed_name", "_r")).alias("_b"))
@@ -69,7 +74,7 @@ def current_records(items: DataFrame) -> DataFrame:
 
 def feed_descriptions(items: DataFrame) -> DataFrame:
     """``(id, description)``: one text document per current record."""
-    return current_records(items).select("id", "description")
+    return current_records(items, fields=()).select("id", "description")
 
 
 def feed_products(records: DataFrame, all_nodes: bool = False) -> DataFrame:

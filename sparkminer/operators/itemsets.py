@@ -37,13 +37,13 @@ def prune_baskets(baskets: DataFrame, keep_items: DataFrame) -> DataFrame:
     return occ.groupBy("basket_id").agg(F.array_sort(F.collect_list("item")).alias("items"))
 
 
-def basket_pairs(baskets: DataFrame) -> DataFrame:
-    """``(basket_id, item_a, item_b)`` for every pair a < b of each (sorted) basket, expanded in place.
+def basket_pairs(baskets: DataFrame, keep: str = "basket_id") -> DataFrame:
+    """``(keep, item_a, item_b)`` for every pair a < b of each (sorted) basket, expanded in place.
 
     Prune the baskets to frequent items first; the support fraction then bounds their length.
     """
-    first = baskets.select("basket_id", "items", F.posexplode("items").alias("pos", "item_a"))
-    return first.select("basket_id", "item_a", F.explode(F.slice("items", F.col("pos") + 2, F.size("items"))).alias("item_b"))
+    first = baskets.select(keep, "items", F.posexplode("items").alias("pos", "item_a"))
+    return first.select(keep, "item_a", F.explode(F.slice("items", F.col("pos") + 2, F.size("items"))).alias("item_b"))
 
 
 def pair_counts(baskets: DataFrame) -> DataFrame:
@@ -174,19 +174,20 @@ def son_candidates(baskets: DataFrame, chunk_col: str, local_support: int) -> Da
 
 def chunk_pair_counts(baskets: DataFrame, chunk_col: str, local_support: int) -> DataFrame:
     """``(chunk, item_a, item_b, support)`` of pairs reaching ``local_support`` within their chunk."""
-    items = item_occurrences(baskets.select("basket_id", "items")).join(baskets.select("basket_id", chunk_col), "basket_id") \
-        .groupBy(chunk_col, "item").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= local_support)
-    occ = item_occurrences(baskets.select("basket_id", "items")).join(baskets.select("basket_id", chunk_col), "basket_id") \
-        .join(items.select(chunk_col, "item"), [chunk_col, "item"])
-    pruned = occ.groupBy("basket_id", chunk_col).agg(F.array_sort(F.collect_list("item")).alias("items"))
-    pairs = basket_pairs(pruned.select("basket_id", "items")).join(pruned.select("basket_id", chunk_col), "basket_id")
+    occ = baskets.select("basket_id", chunk_col, F.explode("items").alias("item"))
+    items = occ.groupBy(chunk_col, "item").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= local_support)
+    pruned = occ.join(items.select(chunk_col, "item"), [chunk_col, "item"]) \
+        .groupBy("basket_id", chunk_col).agg(F.array_sort(F.collect_list("item")).alias("items"))
+    pairs = basket_pairs(pruned, chunk_col)
     return pairs.groupBy(F.col(chunk_col).alias("chunk"), "item_a", "item_b") \
         .agg(F.count(F.lit(1)).alias("support")).where(F.col("support") >= local_support)
 
 
 def son_frequent_pairs(baskets: DataFrame, candidates: DataFrame, min_support: int) -> DataFrame:
     """SON pass 2: recount the candidates over all baskets and keep those reaching ``min_support``."""
-    pairs = basket_pairs(baskets).join(candidates.select("item_a", "item_b"), ["item_a", "item_b"], "left_semi")
+    named = candidates.select(F.explode(F.array("item_a", "item_b")).alias("item")).distinct()
+    pairs = basket_pairs(prune_baskets(baskets, named)) \
+        .join(candidates.select("item_a", "item_b"), ["item_a", "item_b"], "left_semi")
     return pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("support")) \
         .where(F.col("support") >= min_support)
 

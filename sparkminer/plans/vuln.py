@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkminer.operators import feeds, search
-from sparkminer.session import run_dir, table_path
+from sparkminer.session import cut_lineage, run_dir, table_path
 from sparkminer.sources import files
 
 # Keyword queries the search job answers (query_id, comma-separated terms).
@@ -36,12 +36,12 @@ def feed_index_load(spark: SparkSession, tables_dir: str, index_path: str | None
 
 
 def products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feeds.feed_products(feeds.current_records(load_feed(spark, tables_dir)))
+    return feeds.feed_products(feeds.current_records(load_feed(spark, tables_dir), fields=("configurations",)))
 
 
 def products_all_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item-to-product rows from the CPE names of every configuration node of the current records."""
-    return feeds.feed_products(feeds.current_records(load_feed(spark, tables_dir)), all_nodes=True)
+    return feeds.feed_products(feeds.current_records(load_feed(spark, tables_dir), fields=("configurations",)), all_nodes=True)
 
 
 def distinct_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tfidf_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = descriptions(spark, tables_dir).cache()
+    docs = cut_lineage(descriptions(spark, tables_dir))
     toks = search.token_table(docs, search.english_stop_words(spark))
     return search.tfidf_normalized(toks, search.build_vocabulary(toks), search.corpus_size(docs))
 
@@ -96,7 +96,7 @@ def build_search_index(spark: SparkSession, tables_dir: str, index_dir: str) ->
     Returns the table paths: ``documents`` (id, publisheddate), ``vocabulary`` (token, df,
     token_index), ``postings`` and ``vectors``.
     """
-    records = feeds.current_records(load_feed(spark, tables_dir))
+    records = feeds.current_records(load_feed(spark, tables_dir), fields=("publisheddate",))
     paths = {n: f"{index_dir}/{n}" for n in ("documents", "vocabulary", "postings", "vectors")}
     files.write_parquet(records.select("id", "description", "publisheddate"), paths["documents"], mode="overwrite")
     docs = spark.read.parquet(paths["documents"])
@@ -126,10 +126,10 @@ def similarity_search(spark: SparkSession, tables_dir: str, index_dir: str | Non
 
 def similar_binary(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Top k by token-presence cosine over the normalised postings, same query documents."""
-    docs = feeds.current_records(load_feed(spark, tables_dir)).cache()
+    docs = cut_lineage(feeds.current_records(load_feed(spark, tables_dir), fields=("publisheddate",)))
     toks = search.token_table(docs, search.english_stop_words(spark))
     vocab = search.build_vocabulary(toks)
-    postings = search.tfidf_normalized(toks, vocab, search.corpus_size(docs)).cache()
+    postings = cut_lineage(search.tfidf_normalized(toks, vocab, search.corpus_size(docs)))
     vectors = postings.select("id").distinct()
     nonzero = postings.groupBy("id").agg(F.max(F.abs("tf_idf")).alias("m")).where("m > 0").select("id")
     queries = newest_documents(docs, nonzero.join(vectors, "id"))

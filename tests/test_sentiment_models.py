@@ -1,4 +1,4 @@
-"""Lexicon scores, dominant corpus, metrics, hashing parity with Spark ML, splits and model laws."""
+"""Lexicon scores, dominant corpus, metrics, splits and model laws."""
 
 import os
 
@@ -7,7 +7,6 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import functions as F
 
-from sparkminer.functions.hashing import murmur3_32, term_bucket
 from sparkminer.operators import classify as M
 from sparkminer.operators import sentiment as S
 from sparkminer.plans import tweets
@@ -44,15 +43,6 @@ def test_metrics_fixture_and_evaluator_agree(spark):
     assert ev.evaluate(pred, {ev.metricName: "weightedPrecision"}) == pytest.approx(m.weighted_precision)
 
 
-def test_buckets_match_hashing_tf(spark):
-    words = ["a", "ab", "abc", "abcd", "abcde", "café", "", "ß", "hello world", "xyz12", "日本語テキスト"]
-    df = spark.createDataFrame([(i, [w]) for i, w in enumerate(words)], "i int, t array<string>")
-    got = HashingTF(inputCol="t", outputCol="v", numFeatures=30000).transform(df).collect()
-    for r in got:
-        assert list(r.v.indices) == [term_bucket(r.t[0], 30000)]
-    assert murmur3_32(b"", 0) == 0
-
-
 def test_hashed_tfidf_rows_equal_spark_ml(spark):
     docs = spark.createDataFrame([(i, (["x", "y", "y"] if i % 2 else ["x", "z"]) + [f"u{i % 7}"]) for i in range(40)],
                                  "tweet_id long, words array<string>")
