@@ -24,8 +24,6 @@ from sparkminer.llm.tables import stored
 #: Skippable frames: magic number and length, both little-endian; the first magic marks a dictionary.
 DICTIONARY_MAGIC = 0x184D2A5D
 EMPTY_FRAME = "\x50\x2a\x4d\x18\x00\x00\x00\x00"
-#: Payload bytes of an archive, about.
-ARCHIVE_BYTES = 64 << 20
 #: The dictionary's size, and the bytes of records that it is built from.
 DICTIONARY_BYTES, SAMPLE_BYTES = 64 << 10, 4 << 20
 LEVEL = 3
@@ -79,12 +77,11 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
 
     Of pages with equal payloads of ``min_bytes`` or more the one with the smallest id is a response, and the
     others are revisits of it; smaller payloads are all responses.  A null html is an empty payload, a null url an
-    empty address.  Repeated rows give a record each.  Rows without a page_id cannot be named and are left out.
+    empty address.  Each partition becomes one archive, so Spark's partition sizes set theirs.  Repeated rows give a record each.  Rows without a page_id cannot be named and are left out.
     """
     rows = pages.where("page_id is not null").select("page_id", F.coalesce("url", F.lit("")).alias("url"),
                                                      F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     keys = stored(rows.select("page_id", F.sha2("payload", 256).alias("digest"), F.octet_length("payload").alias("bytes")), "page_digests")
-    archives = -(-(keys.agg(F.sum("bytes")).first()[0] or 0) // ARCHIVE_BYTES)
     firsts = keys.where(F.col("bytes") >= min_bytes).groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
     revisits = keys.join(firsts, "digest").where("page_id <> refers_to").select("page_id", "refers_to").distinct()
 
@@ -97,7 +94,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
         for frame in compressed(records()):
             yield pa.RecordBatch.from_arrays([pa.array([frame], pa.binary())], ["frame"])
 
-    dealt = rows.repartition(max(1, archives), "page_id").join(revisits, "page_id", "left").select("page_id", "url", "payload", "refers_to")
+    dealt = rows.join(revisits, "page_id", "left").select("page_id", "url", "payload", "refers_to")
     (dealt.mapInArrow(write, "frame binary").select(F.col("frame").cast("string").alias("value"))
      .write.option("lineSep", EMPTY_FRAME).text(folder))
 
