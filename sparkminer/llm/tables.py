@@ -13,5 +13,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage as a checkpoint does, but compressed and by column.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
