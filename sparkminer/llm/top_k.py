@@ -29,26 +29,34 @@ def quantized(vector: Column, scale: float) -> Column:
 def threshold_search(query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, order: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows and scores of the k best vectors, ties to the smaller id, without the query's ``own`` id.
 
-    ``order`` lists for each dimension the rows by falling component.
+    ``order`` lists for each dimension the rows by falling component; lists of negative weights are read from the end.
     """
-    used = np.flatnonzero(query)
-    lists = np.where((query[used] > 0)[:, None], order[used], order[used, ::-1])
-    seen, scores = np.zeros(len(ids), bool), np.full(len(ids), np.iinfo(np.int64).min)
-    depth, last = 0, max(16, k)
+    rising, falling = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
+    used = np.concatenate((rising, falling))
+    n, unseen, others = len(ids), np.ones(len(ids), bool), ids != own
+    scores = np.zeros(n, np.int64)
+    depth, last = 0, min(n, max(16, k)) if len(used) else n
     while True:
-        new = np.zeros(len(ids), bool)
-        new[lists[:, depth:last] if len(used) else slice(None)] = True
-        rows = np.flatnonzero(new & ~seen)
-        scores[rows] = (vectors[rows] * query).sum(1)
-        seen |= new
-        found = np.flatnonzero(seen & (ids != own))
-        if last >= len(ids) or not len(used) or seen.all():
+        new = np.zeros(n, bool)
+        if last < n:
+            new[order[rising, depth:last]] = True
+            new[order[falling, n - last: n - depth]] = True
+            new &= unseen
+        else:
+            new = unseen.copy()
+        rows = np.flatnonzero(new)
+        scores[rows] = vectors[rows] @ query
+        unseen[rows] = False
+        found = np.flatnonzero(~unseen & others)
+        if last >= n or not unseen.any():
             break
         if len(found) >= k:
-            kth = np.partition(scores[found], len(found) - k)[len(found) - k]
-            if (vectors[lists[:, last - 1], used] * query[used]).sum() < kth:
+            edge = np.concatenate((order[rising, last - 1], order[falling, n - last]))
+            if vectors[edge, used] @ query[used] < np.partition(scores[found], len(found) - k)[len(found) - k]:
                 break
-        depth, last = last, 2 * last
+        depth, last = last, min(n, 4 * last)
+    if len(found) > k:
+        found = found[scores[found] >= np.partition(scores[found], len(found) - k)[len(found) - k]]
     best = found[np.lexsort((ids[found], -scores[found]))[:k]]
     return best, scores[best]
 
@@ -91,7 +99,7 @@ def nearest(vectors: DataFrame, queries: Column, id_col: str = "vec_id", vector_
             for ids, matrix, own_ids, own_matrix in zip(*(batch.column(c) for c in range(4)), strict=True):
                 ids, own_ids = (np.frombuffer(x.as_py(), np.int64) for x in (ids, own_ids))
                 matrix, own_matrix = (np.frombuffer(x.as_py(), np.int64).reshape(len(n), -1) for x, n in ((matrix, ids), (own_matrix, own_ids)))
-                order = np.argsort(-matrix, axis=0, kind="stable").T
+                order = np.ascontiguousarray(np.argsort(-matrix, axis=0, kind="stable").T)
                 for own, query in zip(own_ids.tolist(), own_matrix, strict=True):
                     best, scores = threshold_search(query, matrix, ids, order, own, k)
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(best), own)), pa.array(ids[best]), pa.array(scores)], ["query_id", "id", "score"])
