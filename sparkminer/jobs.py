@@ -45,6 +45,7 @@ JOBS: dict[str, Job] = {
     "sentiment_label_index": tweets.sentiment_label_index,
     "tweet_train_test_split": tweets.tweet_train_test_split,
     "verified_logistic_sgd": tweets.verified_logistic_sgd,
+    "labeled_point_regression": tweets.labeled_point_regression,
     "sentiment_metrics_by_label": tweets.sentiment_metrics_by_label,
     "sentiment_metrics_weighted": tweets.sentiment_metrics_weighted,
     "sentiment_logistic": tweets.sentiment_logistic,
@@ -79,6 +80,7 @@ JOBS: dict[str, Job] = {
     # vulnerability feed and search
     "vuln_feed_index_load": vuln.feed_index_load,
     "vuln_descriptions": vuln.descriptions,
+    "vuln_release_exposure": vuln.release_exposure,
     "vuln_products": vuln.products,
     "vuln_distinct_products": vuln.distinct_products,
     "vuln_products_all_nodes": vuln.products_all_nodes,

@@ -7,12 +7,12 @@ model features hold; the models themselves use Spark ML pipelines fitted on trai
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression, NaiveBayes, OneVsRest,
                                        RandomForestClassifier)
-from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, StringIndexer
+from pyspark.ml.feature import IDF, CountVectorizerModel, HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -87,12 +87,13 @@ def split_rows(df: DataFrame, key: str, weights: Sequence[float] = (0.7, 0.3), s
 MODEL_NAMES = ("logistic_count", "logistic_tfidf", "naive_bayes", "decision_tree", "random_forest", "one_vs_rest")
 
 
-def count_pipeline(num_terms: int = 30000, min_df: int = 5) -> Pipeline:
-    return Pipeline(stages=[CountVectorizer(inputCol="words", outputCol="features", vocabSize=num_terms,
-                                            minDF=float(min_df))])
+def count_pipeline(train: DataFrame, num_terms: int = 30000, min_df: int = 5) -> Pipeline:
+    """Counts of the commonest terms of the training rows; ties at the cap go by term, and at most ``num_terms`` are collected."""
+    terms = [r["token"] for r in count_vocabulary(term_occurrences(train), min_df, num_terms).collect()]
+    return Pipeline(stages=[CountVectorizerModel.from_vocabulary(terms, inputCol="words", outputCol="features")])
 
 
-def tfidf_pipeline(num_features: int = 30000, min_doc_freq: int = 5) -> Pipeline:
+def tfidf_pipeline(train: DataFrame, num_features: int = 30000, min_doc_freq: int = 5) -> Pipeline:
     return Pipeline(stages=[HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
                             IDF(inputCol="tf", outputCol="features", minDocFreq=min_doc_freq)])
 
@@ -120,11 +121,11 @@ def evenly_dealt(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(n, key).sortWithinPartitions(key)
 
 
-def featurize(labeled: DataFrame, pipeline: Pipeline) -> tuple[DataFrame, DataFrame]:
+def featurize(labeled: DataFrame, pipeline: Callable[[DataFrame], Pipeline]) -> tuple[DataFrame, DataFrame]:
     """Fit the feature pipeline on the training rows only; return checkpointed (train, test) features."""
     train = evenly_dealt(labeled.where(F.col("split") == "train"), "tweet_id")
     test = labeled.where(F.col("split") == "test")
-    model = pipeline.fit(train)
+    model = pipeline(train).fit(train)
     cols = ["tweet_id", "label", "features"]
     return cut_lineage(model.transform(train).select(*cols)), cut_lineage(model.transform(test).select(*cols))
 
@@ -197,7 +198,7 @@ def metrics_by_label(pred: DataFrame, label: str = "label", prediction: str = "p
     fn = F.col("pos") - F.col("tp")
     tn = F.col("total") - F.col("tp") - fp - fn
     out = per.select(
-        F.col("v").alias("label"), F.col("pos"), F.col("total"),
+        F.col("v").alias("label"), F.col("pos"), F.col("total"), F.col("tp"),
         ratio(fp, fp + tn).alias("fpr"), ratio(F.col("tp"), F.col("pos")).alias("tpr"),
         ratio(F.col("tp"), F.col("pp")).alias("precision"), ratio(F.col("tp"), F.col("pos")).alias("recall"))
     f1 = F.when(F.col("precision") + F.col("recall") == 0, F.lit(0.0)).otherwise(
@@ -208,7 +209,7 @@ def metrics_by_label(pred: DataFrame, label: str = "label", prediction: str = "p
 def metrics_weighted(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """One row: accuracy and the label-share-weighted precision, recall, F1 and false positive rate."""
     m = metrics_by_label(pred, label, prediction)
-    acc = pred.agg(F.avg(F.when(F.col(label) == F.col(prediction), 1.0).otherwise(0.0))).scalar()
+    acc = F.sum("tp") / F.max("total")
     wt = F.col("pos") / F.col("total")
     w = m.agg(acc.alias("accuracy"), *[F.sum(wt * F.col(c)).alias(f"weighted_{c}") for c in ("precision", "recall", "f1", "fpr")])
     return w.select("accuracy", "weighted_precision", "weighted_recall", "weighted_f1", "weighted_fpr")

@@ -40,16 +40,19 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85, chec
     """``(node, rank)`` after a fixed number of unnormalised updates ``rank = (1 - d) + d * received``.
 
     Only sources start; pages that receive nothing leave the table; dangling mass is lost. The
-    weighted link table is checkpointed once and reused; ranks are checkpointed every few rounds
-    so lineage stays short and a lost executor recomputes at most those rounds.
+    weighted link table is checkpointed once, then dealt by source and kept, so no round shuffles it
+    again; ranks are checkpointed every few rounds so lineage stays short and a lost executor
+    recomputes at most those rounds.
     """
-    links = cut_lineage(weighted_links(edges))
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = cut_lineage(weighted_links(edges)).repartition(parts, "src").persist()
     ranks = initial_ranks(links)
     for i in range(1, iterations + 1):
         c = rank_contributions(links, ranks)
         ranks = c.select("node", (F.lit(1.0 - damping) + F.lit(damping) * F.col("contribution")).alias("rank"))
         if i % checkpoint_every == 0 or i == iterations:
             ranks = cut_lineage(ranks)
+    links.unpersist()
     return ranks
 
 

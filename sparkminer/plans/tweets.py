@@ -10,6 +10,7 @@ from sparkminer.operators.text import rank_within
 from sparkminer.operators import classify as M
 from sparkminer.operators import sentiment as S
 from sparkminer.session import cut_lineage, read_table
+from sparkminer.sources import files
 
 
 def posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +121,7 @@ def _sentiment_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _predict(spark: SparkSession, tables_dir: str, model: str, features: str) -> DataFrame:
     lab = _sentiment_posts(spark, tables_dir)
-    pipe = M.count_pipeline() if features == "count" else M.tfidf_pipeline()
+    pipe = M.count_pipeline if features == "count" else M.tfidf_pipeline
     train, test = M.featurize(lab, pipe)
     return M.fit_predict(model, train, test)
 
@@ -167,8 +168,8 @@ def compare_models(labeled: DataFrame) -> DataFrame:
     from concurrent.futures import ThreadPoolExecutor
 
     spark = labeled.sparkSession
-    count_train, count_test = M.featurize(labeled, M.count_pipeline())
-    tfidf_train, tfidf_test = M.featurize(labeled, M.tfidf_pipeline())
+    count_train, count_test = M.featurize(labeled, M.count_pipeline)
+    tfidf_train, tfidf_test = M.featurize(labeled, M.tfidf_pipeline)
 
     def score(name: str) -> tuple[str, float, float]:
         train, test = (count_train, count_test) if name == "logistic_count" else (tfidf_train, tfidf_test)
@@ -189,6 +190,15 @@ def corpus_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compare_models(labeled_posts(spark, tables_dir, tweet_corpus_category(spark, tables_dir)))
 
 
+def labeled_point_regression(spark: SparkSession, tables_dir: str, n_features: int = 8) -> DataFrame:
+    """Gradient-descent logistic regression of 0/1 labels on numeric text lines; lines of another form are left out."""
+    points = files.parse_labeled_points(read_table(spark, tables_dir, "labeled_points"))
+    good = F.col("label").isin(0.0, 1.0) & (F.size("features") == n_features) \
+        & F.forall("features", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    fitted = M.logistic_gradient_descent(points.where(good).select(F.col("label").alias("y"), F.col("features").alias("x")), n_features)
+    return fitted.where("train_error is not null")  # null without points
+
+
 def verified_logistic_sgd(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gradient-descent logistic regression of the verified flag on log follower and friend counts."""
     p = posts(spark, tables_dir).dropDuplicates(["tweet_id"]) \

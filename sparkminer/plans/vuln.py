@@ -35,6 +35,19 @@ def feed_index_load(spark: SparkSession, tables_dir: str, index_path: str | None
     return spark.read.parquet(index_path)
 
 
+def catalog_refresh(spark: SparkSession, feed_files: str, catalogue_path: str | None = None) -> DataFrame:
+    """Read nested JSON feed files and overwrite the stored catalogue, one row per vulnerability id."""
+    catalogue_path = catalogue_path or f"{run_dir(spark, 'vuln')}/catalogue"
+    items = feeds.explode_feed(files.read_json_feed(spark, feed_files, feeds.CVE_FEED_FILE_SCHEMA))
+    files.write_parquet(feeds.catalogue(items), catalogue_path, mode="overwrite")
+    return spark.read.parquet(catalogue_path)
+
+
+def release_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many current vulnerabilities apply to each product release, and how bad is the worst?"""
+    return feeds.release_exposure(feeds.current_records(load_feed(spark, tables_dir), fields=("configurations", "impact")))
+
+
 def products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.feed_products(feeds.current_records(load_feed(spark, tables_dir), fields=("configurations",)))
 

@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 from sparkminer.functions.text import col_of, strip
 
 
+DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Scan files or folders line by line into ``(line)``."""
     return spark.read.text(paths if isinstance(paths, str) else list(paths))
@@ -80,8 +83,9 @@ def parse_adjacency(rows: DataFrame, vertex_col: str = "vertex", neighbors_col:
 
 
 def parse_labeled_points(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """``(label double, features array<double>)`` from comma- or space-separated numbers."""
-    nums = F.transform(F.split(strip(line_col), r"[,\s]+", -1), lambda t: t.try_cast("double"))
+    """``(label double, features array<double>)`` from comma- or space-separated decimal numbers; others give null."""
+    tokens = F.split(F.regexp_replace(line_col, r"^[,\s]+|[,\s]+$", ""), r"[,\s]+", -1)
+    nums = F.transform(tokens, lambda t: F.when(t.rlike(DECIMAL), t.try_cast("double")))
     return lines.select(F.get(nums, 0).alias("label"), F.slice(nums, 2, F.size(nums)).alias("features"))
 
 

@@ -107,7 +107,7 @@ def test_sliced_tree_equals_full_tree(spark, mid_tables):
     from pyspark.ml.functions import vector_to_array
 
     lab = tweets._sentiment_posts(spark, mid_tables)
-    train, test = M.featurize(lab, M.tfidf_pipeline())
+    train, test = M.featurize(lab, M.tfidf_pipeline)
     sliced = M.fit_predict("decision_tree", train, test).orderBy("tweet_id").collect()
     full = DecisionTreeClassifier(maxDepth=3, impurity="gini", seed=100).fit(train).transform(test) \
         .select("tweet_id", "label", "prediction", vector_to_array("probability").alias("probability")) \
