@@ -135,6 +135,24 @@ def test_repeated_passages_go_and_the_first_stays(spark):
         assert out[k].removed_lines == 33 - len(out[k].text.split("\n"))
 
 
+def test_passages_of_few_lines_go_whole_between_other_lines(spark):
+    words = "the river carried seven wooden boats past our quiet harbour before anyone noticed".split()
+    docs, passages = [], {}
+    for n in range(1, 6):
+        lines = [" ".join(f"{words[(j * (n + k)) % 13]} {n}{k}{j}" for j in range(30 // n + 1)) for k in range(n)]
+        passages[n] = "\n".join(lines)
+        docs += [(10 * n + d, f"before {n} {d}\n{passages[n]}\nafter {n} {d}") for d in range(3)]
+    docs.append((90, f"It begins here: {passages[1]} and goes on.\nThe end."))
+    out = {r.doc_id: r for r in line_chunks.drop_repeated_chunks(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    for n, passage in passages.items():
+        assert len(passage.split()) > 50 and out[10 * n].text == dict(docs)[10 * n]
+        for d in (1, 2):
+            r = out[10 * n + d]
+            assert r.text == f"before {n} {d}\nafter {n} {d}" and r.removed_lines == n and r.removed == [passage + "\n"]
+    assert out[90].text.startswith("It begins here: ") and out[90].text.endswith(" and goes on.\nThe end.")
+    assert len(out[90].text.split()) < 30
+
+
 def test_languages_on_held_out_texts(spark, docs):
     common = {"en": "the and of with that this from have", "de": "der und die nicht auch eine werden für"}
     made = [(k, " ".join(common[lang].split()[(k * j) % 8] for j in range(1, 30)), lang) for k in range(80) for lang in common]
