@@ -83,7 +83,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
                                                      F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     keys = stored(rows.select("page_id", F.sha2("payload", 256).alias("digest"), F.octet_length("payload").alias("bytes")), "page_digests")
     firsts = keys.where(F.col("bytes") >= min_bytes).groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = keys.join(firsts, "digest").where("page_id <> refers_to").select("page_id", "refers_to").distinct()
+    revisits = keys.join(firsts, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def records() -> Iterator[bytes]:
@@ -94,7 +94,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
         for frame in compressed(records()):
             yield pa.RecordBatch.from_arrays([pa.array([frame], pa.binary())], ["frame"])
 
-    dealt = rows.join(revisits, "page_id", "left").select("page_id", "url", "payload", "refers_to")
+    dealt = rows.withColumn("digest", F.sha2("payload", 256)).join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "payload", "refers_to")
     (dealt.mapInArrow(write, "frame binary").select(F.col("frame").cast("string").alias("value"))
      .write.option("lineSep", EMPTY_FRAME).text(folder))
 

@@ -45,6 +45,14 @@ def test_archives_round_trip(spark, tmp_path):
     assert len(found) == len(rows) and all((r.record_type == "revisit") == (r.refers_to is not None) for r in found)
 
 
+def test_pages_under_one_id_keep_each_payload(spark, tmp_path):
+    folder = str(tmp_path / "one_id")
+    rows = [(1, "http://a.example", "first"), (2, "http://a.example", "first"), (2, "http://a.example", "second")]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), folder)
+    found = {(r.page_id, r.refers_to, r.payload and bytes(r.payload)) for r in warc.read_archives(spark, folder).collect()}
+    assert found == {(1, None, b"first"), (2, 1, None), (2, None, b"second")}
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     folder = str(tmp_path / "none")
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), folder)
