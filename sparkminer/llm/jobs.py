@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkminer.llm import (
-    exact_dedup, language, line_chunks, mixing, near_dedup, packing, personal_data, top_k, warc,
+    exact_dedup, language, line_chunks, mixing, near_dedup, packing, personal_data, phrases, top_k, warc,
 )
 from sparkminer.session import read_table, run_dir
 
@@ -74,3 +74,8 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_dir(spark, "page_archives")
     warc.write_archives(read_table(spark, tables_dir, "pages"), folder)
     return warc.read_archives(spark, folder).drop("payload", "url")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two thousand strongest phrases of two and three words in each language of the documents."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
