@@ -12,15 +12,19 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkminer.llm.shingles import mix
 from sparkminer.llm.tables import stored
 
 #: Words of a shard; a longer text makes a longer shard.
 SHARD_WORDS = 2_000_000
+#: Places of the corpus for each part in which the shards' keys are summed.
+PART_PLACES = 4_000_000
 BREAK, BLANK = 10, 32
 SHARDS = "lang string, words array<string>, counts array<long>, starts array<long>, before binary, after binary"
 
@@ -138,36 +142,86 @@ def inside_known(starts: np.ndarray, known: np.ndarray, counts: np.ndarray) -> n
     return (at >= 0) & (starts < (known + counts)[order][at])
 
 
-def longer_phrases(shards: DataFrame, grown: DataFrame, to_left: bool) -> DataFrame:
-    """Phrases longer by one word, counted per shard: (shard, lang, phrase, count, left, right).
+def phrases_of(shard: dict[str, pa.Scalar], to_left: bool) -> tuple[np.ndarray, ...]:
+    """A shard's next phrases: keys that other shards give them too, counts, starts in both orders, and their two parts.
 
-    ``grown`` has the frequent phrases of each shard.  An extension counts only if its other part is frequent too,
-    which shows in its interval lying within that part's.
+    Without ``known`` phrases these are the words.  Else they are the known ones' extensions whose other part is known
+    too, which shows in their interval lying within that part's.
     """
-    known = grown.groupBy("shard").agg(F.collect_list(F.struct("phrase", "count", "left", "right")).alias("known"))
-    side = "before" if to_left else "after"
+    words = shard["words"].values
+    hashes = pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False)
+    if "known" not in shard:
+        starts = shard["starts"].values.to_numpy()
+        return hashes, shard["counts"].values.to_numpy(), starts, starts, (np.arange(len(words)), None)
+    known = shard["known"].values
+    counts, left, right = (known.field(c).to_numpy() for c in ("count", "left", "right"))
+    here, there = (left, right) if to_left else (right, left)
+    phrase, word, own, other, sizes = extend(np.frombuffer(shard["symbols"].as_buffer(), np.int32), here, there, counts)
+    sure = inside_known(own, here, counts)
+    phrase, word, own, other, sizes = phrase[sure], word[sure] - 1, own[sure], other[sure], sizes[sure]
+    keys = mix(pd.util.hash_array(known.field("phrase").to_numpy(zero_copy_only=False), categorize=False))[phrase] ^ hashes[word]
+    return mix(keys), sizes, *((own, other) if to_left else (other, own)), (word, phrase)
+
+
+def frequent_keys(shards: DataFrame, to_left: bool, min_count: int, parts: int) -> DataFrame:
+    """For each shard the keys of its next phrases that may reach ``min_count`` over all shards: (shard, sure).
+
+    Most phrases are rare, so only packed keys of 32 bits and counts move here, dealt into parts by other bits of the
+    keys.  Phrases that share a key pass together; their exact counts follow.
+    """
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in rows_of(batches):
+            keys, sizes, *_ = phrases_of(shard, to_left)
+            part, low = split_keys(keys, parts)
+            order = np.argsort(part, kind="stable")
+            low, sizes, ends = low[order], np.minimum(sizes, min_count).astype(np.int32)[order], np.cumsum(np.bincount(part, minlength=parts))
+            for k in np.flatnonzero(np.diff(ends, prepend=0)):
+                at = slice(ends[k - 1] if k else 0, ends[k])
+                yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([shard["shard"].as_py()]), pa.array([low[at].tobytes()]),
+                                                  pa.array([sizes[at].tobytes()])], ["part", "shard", "keys", "sizes"])
+
+    def merge(table: pa.Table) -> pa.Table:
+        lists = [np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("keys")]
+        found, at = np.unique(np.concatenate(lists), return_inverse=True)
+        sums = np.bincount(at, np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in table.column("sizes")]), len(found))
+        sure = np.split((sums >= min_count)[at], np.cumsum([len(x) for x in lists])[:-1])
+        return pa.table({"shard": table.column("shard"), "part": table.column("part"),
+                         "keys": pa.array([x[s].tobytes() for x, s in zip(lists, sure, strict=True)])})
+
+    return (shards.mapInArrow(keys, "part long, shard long, keys binary, sizes binary").groupBy("part")
+            .applyInArrow(merge, "shard long, part long, keys binary").where("octet_length(keys) > 0")
+            .groupBy("shard").agg(F.collect_list(F.struct("part", "keys")).alias("sure")))
+
+
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
+    for batch in batches:
+        for k in range(len(batch)):
+            yield {name: batch.column(name)[k] for name in batch.schema.names}
+
+
+def split_keys(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    return ((keys >> np.uint64(32)) % np.uint64(parts)).astype(np.int64), keys.astype(np.uint32)
+
+
+def shard_counts(shards: DataFrame, to_left: bool, parts: int) -> DataFrame:
+    """The shards' next phrases with a key among the ``sure`` ones: (shard, lang, phrase, count, left, right)."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(len(batch)):
-                shard, lang, words, symbols = (batch.column(c)[k] for c in range(4))
-                known = batch.column(4)[k].values
-                phrases, counts, left, right = (known.field(c) for c in range(4))
-                counts, left, right = (x.to_numpy() for x in (counts, left, right))
-                symbols = np.frombuffer(symbols.as_buffer(), np.int32)
-                here, there = (left, right) if to_left else (right, left)
-                phrase, word, own, other, sizes = extend(symbols, here, there, counts)
-                sure = inside_known(own, here, counts)
-                phrase, word, own, other, sizes = (x[sure] for x in (phrase, word, own, other, sizes))
-                parts = [words.values.take(pa.array(word - 1)), phrases.take(pa.array(phrase))]
-                text = pc.binary_join_element_wise(*(parts if to_left else parts[::-1]), " ")
-                starts = (own, other) if to_left else (other, own)
-                table = pa.table({"shard": pa.repeat(shard, len(text)), "lang": pa.repeat(lang, len(text)), "phrase": text,
-                                  "count": sizes, "left": starts[0], "right": starts[1]})
-                yield from table.to_batches(max_chunksize=100_000)
-
-    return (shards.select("shard", "lang", "words", side).join(known, "shard")
-            .mapInArrow(work, "shard long, lang string, phrase string, count long, left long, right long"))
+        for shard in rows_of(batches):
+            keys, *numbers, (word, phrase) = phrases_of(shard, to_left)
+            part, low = split_keys(keys, parts)
+            sure = np.concatenate([np.frombuffer(x["keys"].as_buffer(), np.uint32) + (np.uint64(x["part"].as_py()) << np.uint64(32)) for x in shard["sure"]])
+            keep = np.flatnonzero(np.isin(low + (part.astype(np.uint64) << np.uint64(32)), sure))
+            text = shard["words"].values.take(pa.array(word[keep]))
+            if phrase is not None:
+                sides = [text, shard["known"].values.field("phrase").take(pa.array(phrase[keep]))]
+                text = pc.binary_join_element_wise(*(sides if to_left else sides[::-1]), " ")
+            table = pa.table({"shard": pa.repeat(shard["shard"], len(text)), "lang": pa.repeat(shard["lang"], len(text)), "phrase": text,
+                              **{name: x[keep] for name, x in zip(("count", "left", "right"), numbers, strict=True)}})
+            yield from table.to_batches(max_chunksize=100_000)
+
+    return shards.mapInArrow(work, "shard long, lang string, phrase string, count long, left long, right long")
 
 
 def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", max_words: int = 3, min_count: int = 10,
@@ -183,14 +237,14 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     """
     rows = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text")).where("text is not null")
     shards = stored(index_shards(rows, max(1, max_words - 1), shard_words), "phrase_shards")
-    level = (shards.select("shard", "lang", F.explode(F.arrays_zip("words", "counts", "starts")).alias("w"))
-             .select("shard", "lang", F.col("w.words").alias("phrase"), F.col("w.counts").alias("count"),
-                     F.col("w.starts").alias("left"), F.col("w.starts").alias("right")))
-    totals = []
+    parts = 1 + (shards.agg(F.sum(F.octet_length("before"))).first()[0] or 0) // (4 * PART_PLACES)
+    totals, at = [], shards.select("shard", "lang", "words", "counts", "starts")
     for length in range(1, max_words + 1):
+        to_left = length % 2 == 0
         if length > 1:
-            grown = level.join(totals[-1], ["lang", "phrase"]).select("shard", "phrase", "count", "left", "right")
-            level = stored(longer_phrases(shards, grown, to_left=length % 2 == 0), "phrase_counts")
+            known = level.join(totals[-1], ["lang", "phrase"]).groupBy("shard").agg(F.collect_list(F.struct("phrase", "count", "left", "right")).alias("known"))
+            at = shards.select("shard", "lang", "words", F.col("before" if to_left else "after").alias("symbols")).join(known, "shard")
+        level = stored(shard_counts(at.join(frequent_keys(at, to_left, min_count, parts), "shard"), to_left, parts), "phrase_counts")
         totals.append(stored(level.groupBy("lang", "phrase").agg(F.sum("count").alias("a")).where(F.col("a") >= min_count), "phrase_totals"))
     words = shards.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda x, y: x + y)).alias("n"))
     return strongest(scored(totals, absorbed), per_lang).join(words, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
