@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkminer.llm import (
-    exact_dedup, language, line_chunks, mixing, near_dedup, packing, personal_data, phrases, top_k, warc,
+    exact_dedup, language, line_chunks, mixing, near_dedup, packing, personal_data, phrases, quality, top_k, warc,
 )
 from sparkminer.session import read_table, run_dir
 
@@ -79,3 +79,8 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The two thousand strongest phrases of two and three words in each language of the documents."""
     return phrases.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of every document, and whether it passes the quality rules of its language and source."""
+    return quality.quality_verdicts(read_table(spark, tables_dir, "documents"))
