@@ -22,7 +22,8 @@ from sparkminer.llm.shingles import mix
 from sparkminer.llm.tables import stored
 
 #: Words of a shard; a longer text makes a longer shard.
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 2_500_000
+SLICE_BYTES = 1 << 22
 #: Places of the corpus for each part in which the shards' keys are summed.
 PART_PLACES = 4_000_000
 BREAK, BLANK = 10, 32
@@ -63,6 +64,15 @@ def split_words(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.append(True, cuts[1:] != cuts[:-1])
 
 
+def slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts a few megabytes at a time, since splitting takes many times their memory; a longer text comes alone."""
+    offsets, at = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset: texts.offset + len(texts) + 1], 0
+    while at < len(texts):
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, "right")) - 1)
+        yield texts[at:to]
+        at = to
+
+
 def neighbours(text: np.ndarray, depth: int) -> np.ndarray:
     """The symbol before each place, places sorted by the ``depth`` symbols from there on (a Burrows-Wheeler transform)."""
     ahead = np.concatenate((text, np.zeros(depth, text.dtype)))
@@ -98,17 +108,16 @@ def index_shards(docs: DataFrame, depth: int, shard_words: int) -> DataFrame:
             order = np.argsort(langs.indices.to_numpy(), kind="stable")
             texts, bounds = batch.column(1).cast(pa.large_string()).take(pa.array(order)), np.append(0, np.cumsum(np.bincount(langs.indices)))
             for lang, low, high in zip(langs.dictionary.to_pylist(), bounds[:-1], bounds[1:], strict=True):
-                words, starts = split_words(texts[low:high])
-                if len(words):
+                for words, starts in map(split_words, slices(texts[low:high])):
                     for kept, new in zip(held.setdefault(lang, ([], [])), (words, starts), strict=True):
                         kept.append(new)
                     size += len(words)
-            if size >= shard_words:
-                for lang in list(held):
-                    yield shard_row(lang, *held.pop(lang), depth)
-                size = 0
-        for lang, parts in held.items():
-            yield shard_row(lang, *parts, depth)
+                    if size >= shard_words:
+                        for full in list(held):
+                            yield shard_row(full, *held.pop(full), depth)
+                        size = 0
+        for lang in list(held):
+            yield shard_row(lang, *held.pop(lang), depth)
 
     return docs.mapInArrow(work, SHARDS).withColumn("shard", F.monotonically_increasing_id())
 
@@ -120,17 +129,25 @@ def extend(symbols: np.ndarray, here: np.ndarray, there: np.ndarray, counts: np.
     phrase that each extension comes from, its new word, its starts in both orders and its count.
     """
     ends = np.cumsum(counts)
-    phrase = np.repeat(np.arange(len(counts)), counts)
-    found = symbols[np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - counts - here, counts)].astype(np.int64)
+    phrase = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+    index = np.repeat((here - ends + counts).astype(np.int32), counts)
+    index += np.arange(len(index), dtype=np.int32)
     size = int(symbols.max(initial=0)) + 1
-    keys, sizes = np.unique(phrase * size + found, return_counts=True)
+    keys = phrase.astype(np.int64)
+    keys *= size
+    keys += symbols[index]
+    del phrase, index
+    keys, sizes = np.unique(keys, return_counts=True)
     phrase, word = keys // size, keys % size
     # in the other order the extensions of a phrase follow each other by word, the ends of pieces first
     before = np.cumsum(sizes) - sizes
     other = there[phrase] + before - before[np.searchsorted(phrase, phrase)]
     # the k-th place with a word before it belongs to the k-th place that starts with this word
     places = np.argsort(symbols, kind="stable")
-    own = np.searchsorted(symbols[places].astype(np.int64) * len(symbols) + places, word * len(symbols) + here[phrase])
+    ranked = symbols[places].astype(np.int64)
+    ranked *= len(symbols)
+    ranked += places
+    own = np.searchsorted(ranked, word * len(symbols) + here[phrase])
     real = word > 0
     return phrase[real], word[real], own[real], other[real], sizes[real]
 
@@ -242,8 +259,11 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     for length in range(1, max_words + 1):
         to_left = length % 2 == 0
         if length > 1:
-            known = level.join(totals[-1], ["lang", "phrase"]).groupBy("shard").agg(F.collect_list(F.struct("phrase", "count", "left", "right")).alias("known"))
-            at = shards.select("shard", "lang", "words", F.col("before" if to_left else "after").alias("symbols")).join(known, "shard")
+            # few shards to a task, since Arrow hands over all of its rows at once
+            known = (level.join(totals[-1], ["lang", "phrase"]).repartition(2 * parts, "shard").groupBy("shard")
+                     .agg(F.collect_list(F.struct("phrase", "count", "left", "right")).alias("known")))
+            at = (shards.select("shard", "lang", "words", F.col("before" if to_left else "after").alias("symbols"))
+                  .repartition(2 * parts, "shard").join(known, "shard"))
         level = stored(shard_counts(at.join(frequent_keys(at, to_left, min_count, parts), "shard"), to_left, parts), "phrase_counts")
         totals.append(stored(level.groupBy("lang", "phrase").agg(F.sum("count").alias("a")).where(F.col("a") >= min_count), "phrase_totals"))
     words = shards.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda x, y: x + y)).alias("n"))
