@@ -1,7 +1,9 @@
 """Training corpus from raw documents: language, exact copies, near-duplicates, source mix, packed sequences.
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame that is written as Parquet and read again
-for the next one.  All but the last return documents with their own columns.
+for the next one.  All but the last return documents with their own columns.  Stages number the rows first and decide by
+that number, so a null or repeated ``doc_id`` loses no text: rows with equal ids are documents of their own, and a row
+repeated verbatim is a copy.  A null text is empty.  An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -13,34 +15,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkminer.llm import exact_dedup, jobs, language, mixing, near_dedup, packing
-from sparkminer.llm.tables import stored
+from sparkminer.llm.tables import numbered, stored
 from sparkminer.session import read_table
 
 
+#: Columns that the stages add while they work.
+KEY, COPIES = "corpus_row", "corpus_copies"
+
+
+def only(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The numbered rows that were kept, without their number."""
+    return rows.join(kept.select(KEY), KEY, "left_semi").drop(KEY)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose text looks like no language of the corpus."""
+    """Drop documents whose text looks like no language of the corpus; those without text have their declared language."""
     names, table = language.fit_trigrams(docs, "text", "lang")
-    found = language.identify_languages(jobs.document_evidence(docs).withColumnRenamed("doc_id", "id"), names, table)
-    unknown = found.where(F.col("language") == language.UNKNOWN).select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(unknown, "doc_id", "left_anti")
+    rows = numbered(docs, KEY)
+    evidence = jobs.document_evidence(rows.withColumn("doc_id", F.col(KEY))).withColumnRenamed("doc_id", "id")
+    found = language.identify_languages(evidence, names, table)
+    return only(rows, found.where(F.col("language") != language.UNKNOWN).select(F.col("id").alias(KEY)))
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each text."""
-    gone = exact_dedup.exact_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti")
+    """Keep one document of each text, the longest with its blanks, and of those the first; all empty texts are one."""
+    rows = numbered(docs, KEY)
+    return only(rows, exact_dedup.exact_duplicates(rows, id_col=KEY).where("kept"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    gone = near_dedup.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti")
+    """Keep the first document of each group of near-duplicates; texts without words are in no group and stay."""
+    rows = numbered(docs, KEY)
+    return only(rows, near_dedup.near_duplicates(rows, id_col=KEY).where("kept"))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take each document as often as the mix says; a document taken twice appears twice."""
-    taken = mixing.mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies"))
-    return (docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns))
+    rows = numbered(docs, KEY)
+    taken = mixing.mix_sources(rows, id_col=KEY).where("copies > 0").select(KEY, F.col("copies").cast("int").alias(COPIES))
+    return rows.join(taken, KEY).withColumn(COPIES, F.explode(F.sequence(F.lit(1), COPIES))).select(*docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

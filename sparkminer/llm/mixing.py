@@ -120,8 +120,11 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     A null text has no words; a null source is a source of its own, last in order.  A source without words has
     the target 0 and is not taken.  Repeated rows are drawn separately.  Other columns are ignored.
     """
-    rows = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")),
-                  "mix_sizes")
+    rows = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
+                  .withColumn("at", F.monotonically_increasing_id()), "mix_sizes")
+    # rows that share an id, or have none, are dealt by their place in the table, so that they spread over the blocks
+    shared = rows.groupBy("id").count().where("count > 1").select(F.col("id").alias("shared"), F.lit(True).alias("is_shared"))
+    rows = rows.join(shared, F.col("id").eqNullSafe(F.col("shared")), "left").withColumn("at", F.when(F.col("is_shared"), F.col("at")))
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
     targets = source_targets(sources.drop("rows"), weights, most).withColumnRenamed("source", "name")
     counts = sources.select(F.col("source").alias("counted"), "rows")
@@ -129,7 +132,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     drawn = (rows.join(targets, F.col("source").eqNullSafe(F.col("name"))).join(counts, F.col("source").eqNullSafe(F.col("counted")))
              .withColumn("ratio", F.least(ratio, F.lit(float(most))))
              .withColumn("whole", F.floor(F.col("ratio") + F.lit(EDGE)))
-             .withColumn("place", F.xxhash64("id", F.lit(seed)))
+             .withColumn("place", F.xxhash64("id", "at", F.lit(seed)))
              .select(F.col("id").cast("string").alias("key"), "source", "size", "source_size", "target", "whole", "place",
                      F.greatest(F.col("ratio") - F.col("whole"), F.lit(0.0)).alias("chance"),
                      F.pmod("place", F.ceil(F.col("rows") / F.lit(float(block)))).alias("block")))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from sparkminer.session import run_dir
 
@@ -15,3 +16,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(rows: DataFrame, name: str = "row") -> DataFrame:
+    """Store the rows with a number each, from 0 without gaps, which tells apart rows with equal or no ids."""
+    at, part = "stored_at", F.shiftright("stored_at", 33)
+    rows = stored(rows.withColumn(at, F.monotonically_increasing_id()), "numbered_rows")
+    sizes = rows.groupBy(part.alias("stored_part")).agg(F.count("*").alias("n"), F.min(at).alias("first"))
+    before = F.sum("n").over(Window.orderBy("stored_part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = sizes.select("stored_part", (F.coalesce(before, F.lit(0)) - F.col("first")).alias("stored_shift"))
+    # one row for each partition
+    return (rows.join(F.broadcast(starts), part == F.col("stored_part")).withColumn(name, F.col(at) + F.col("stored_shift"))
+            .drop(at, "stored_part", "stored_shift"))
