@@ -94,6 +94,7 @@ JOBS: dict[str, Job] = {
     "vuln_tfidf_vectors": vuln.tfidf_vectors,
     "vuln_similarity_search": vuln.similarity_search,
     "vuln_similar_binary": vuln.similar_binary,
+    "vuln_justification_groups": vuln.justification_groups,
     "vuln_keyword_match": vuln.keyword_match,
     "vuln_keyword_search": vuln.keyword_search,
     # corpus text counts

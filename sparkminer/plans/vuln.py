@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkminer.operators import feeds, search
+from sparkminer.operators import feeds, search, similar_sets
 from sparkminer.session import cut_lineage, run_dir, table_path
 from sparkminer.sources import files
 
@@ -87,6 +87,11 @@ def tfidf_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.tfidf_normalized(toks, search.build_vocabulary(toks), search.corpus_size(docs))
 
 
+def justification_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vulnerabilities with nearly equal descriptions, so that one justification can be written for a whole group."""
+    return similar_sets.similar_groups(tfidf_normalized(spark, tables_dir).select("id", "token", "df"))
+
+
 def tfidf_raw(spark: SparkSession, tables_dir: str, postings_path: str | None = None) -> DataFrame:
     """Raw-count postings from cleaner-B tokens, stored as Parquet for the keyword search."""
     postings_path = postings_path or f"{run_dir(spark, 'vuln')}/postings"
