@@ -22,7 +22,7 @@ from sparkminer.llm.shingles import mix
 from sparkminer.llm.tables import stored
 
 #: Words of a shard; a longer text makes a longer shard.
-SHARD_WORDS = 2_500_000
+SHARD_WORDS = 1_000_000
 SLICE_BYTES = 1 << 22
 #: Places of the corpus for each part in which the shards' keys are summed.
 PART_PLACES = 4_000_000
