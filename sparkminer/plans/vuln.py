@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkminer.operators import feeds, search, similar_sets
-from sparkminer.session import cut_lineage, run_dir, table_path
+from sparkminer.session import cut_lineage, outputs_dir, publish, run_dir, table_path
 from sparkminer.sources import files
 
 # Keyword queries the search job answers (query_id, comma-separated terms).
@@ -28,19 +28,31 @@ def descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.feed_descriptions(load_feed(spark, tables_dir))
 
 
+def replace_table(rows: DataFrame, job: str, tables_dir: str, path: str | None) -> DataFrame:
+    """Write the rows over ``path``, or else as the current version of the job's outputs, and read them back."""
+    spark = rows.sparkSession
+    folder = path or run_dir(spark, job)
+    files.write_parquet(rows, folder, mode="overwrite" if path else "error")
+    if not path:
+        publish(spark, outputs_dir(spark, job, tables_dir), folder)
+    return spark.read.parquet(folder)
+
+
 def feed_index_load(spark: SparkSession, tables_dir: str, index_path: str | None = None) -> DataFrame:
-    """Flatten every feed row and overwrite the ``cveindex`` search index (a Parquet table here)."""
-    index_path = index_path or f"{run_dir(spark, 'vuln')}/cveindex"
-    files.write_parquet(feeds.feed_impact(load_feed(spark, tables_dir)), index_path, mode="overwrite")
-    return spark.read.parquet(index_path)
+    """Flatten every feed row and replace the ``cveindex`` search index (a Parquet table here).
+
+    Without a path of its own the index is a new version under ``outputs_dir(spark, "cveindex", tables_dir)``.
+    """
+    return replace_table(feeds.feed_impact(load_feed(spark, tables_dir)), "cveindex", tables_dir, index_path)
 
 
 def catalog_refresh(spark: SparkSession, feed_files: str, catalogue_path: str | None = None) -> DataFrame:
-    """Read nested JSON feed files and overwrite the stored catalogue, one row per vulnerability id."""
-    catalogue_path = catalogue_path or f"{run_dir(spark, 'vuln')}/catalogue"
+    """Read nested JSON feed files and replace the stored catalogue, one row per vulnerability id.
+
+    Without a path of its own the catalogue is a new version under ``outputs_dir(spark, "catalogue", feed_files)``.
+    """
     items = feeds.explode_feed(files.read_json_feed(spark, feed_files, feeds.CVE_FEED_FILE_SCHEMA))
-    files.write_parquet(feeds.catalogue(items), catalogue_path, mode="overwrite")
-    return spark.read.parquet(catalogue_path)
+    return replace_table(feeds.catalogue(items), "catalogue", feed_files, catalogue_path)
 
 
 def release_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,8 +147,14 @@ def newest_documents(docs: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def similarity_search(spark: SparkSession, tables_dir: str, index_dir: str | None = None, k: int = 5) -> DataFrame:
-    """Which k documents are most like each newly published one? Builds and stores the index first."""
-    paths = build_search_index(spark, tables_dir, index_dir or f"{run_dir(spark, 'vuln')}/index")
+    """Which k documents are most like each newly published one? Builds and stores the index first.
+
+    Without a folder of its own the index is a new version under ``outputs_dir(spark, "similarity_index", tables_dir)``.
+    """
+    folder = index_dir or run_dir(spark, "similarity_index")
+    paths = build_search_index(spark, tables_dir, folder)
+    if not index_dir:
+        publish(spark, outputs_dir(spark, "similarity_index", tables_dir), folder)
     vectors = spark.read.parquet(paths["vectors"])
     queries = newest_documents(spark.read.parquet(paths["documents"]), vectors)
     return search.similar_documents(search.vector_entries(vectors), queries, k)

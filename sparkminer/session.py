@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+VERSIONS = "published long, folder string"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -36,6 +41,24 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/sparkminer/{job}/{uuid.uuid4().hex}"
 
 
+def outputs_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """Where all runs of ``job`` over one tables folder keep their outputs, so that later jobs find them."""
+    return f"{shared_dir(spark)}/sparkminer/{job}/{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def publish(spark: SparkSession, outputs: str, version: str) -> None:
+    """Make a finished ``version`` folder under ``outputs`` the current one.
+
+    Nothing is overwritten in place: readers find the former version whole until the new one is complete.
+    """
+    spark.createDataFrame([(time.time_ns(), version)], VERSIONS).coalesce(1).write.mode("append").json(f"{outputs}/versions")
+
+
+def current_version(spark: SparkSession, outputs: str) -> str:
+    """The folder that was published last under ``outputs``."""
+    return spark.read.schema(VERSIONS).json(f"{outputs}/versions").orderBy(F.desc("published")).first()["folder"]
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder (survives executor loss)."""
     shared_dir(df.sparkSession)
