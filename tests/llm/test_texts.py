@@ -157,13 +157,13 @@ def test_languages_on_held_out_texts(spark, docs):
     common = {"en": "the and of with that this from have", "de": "der und die nicht auch eine werden für"}
     made = [(k, " ".join(common[lang].split()[(k * j) % 8] for j in range(1, 30)), lang) for k in range(80) for lang in common]
     names, table = language.fit_trigrams(spark.createDataFrame(made[:80], "id long, text string, lang string"), "text", "lang")
-    rows = [(k, t, None, None, lang) for k, t, lang in made[80:]] + [(900, "жзш юяф " * 50, None, None, None), (901, None, "de", None, None), (902, None, None, None, None)]
+    rows = [(k, t, None, None, None) for k, (_, t, _) in enumerate(made[80:])] + [(900, "жзш юяф " * 50, None, None, None), (901, None, "de", None, None), (902, None, None, None, None)]
     out = language.identify_languages(spark.createDataFrame(rows, "id long, text string, declared string, suffix string, host string"), names, table)
     found = defaultdict(set)
     for r in out.collect():
         found[r.id].add(r.language)
     assert found[900] == {"und"} and found[901] == {"de"} and found[902] == {"und"}
-    right = sum(r.language == h for r, h in [(r, r.text_language) for r in out.where("id < 900").collect()])
+    right = sum(found[k] == {lang} for k, (_, _, lang) in enumerate(made[80:]))
     assert right >= 75
 
 
