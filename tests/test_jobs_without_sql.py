@@ -80,12 +80,12 @@ def test_hashed_tfidf_matches_spark_ml_on_posts(spark, tables):
     assert all(got[k] == pytest.approx(want[k]) for k in want)
 
 
-def test_frequent_itemsets_match_fpgrowth_on_baskets(spark, tables):
+def test_frequent_itemsets_match_the_levelwise_method(spark, tables):
     b = baskets.baskets(spark, tables)
     s = baskets.threshold(b, baskets.ITEMSET_FRACTION)
     got = {tuple(r["items"]): r.support for r in baskets.basket_frequent_itemsets(spark, tables).collect()}
-    fp = {tuple(r["items"]): r.support for r in I.frequent_itemsets_fpgrowth(b, s, b.count()).collect()}
-    assert got == fp and max(len(k) for k in got) >= 2
+    levels = {tuple(sorted(r["items"])): r.support for r in I.frequent_itemsets(b, s).collect()}
+    assert got == levels and max(len(k) for k in got) >= 2
 
 
 def test_word_sample_counts_are_exact(spark, tables):
