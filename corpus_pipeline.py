@@ -23,9 +23,9 @@ from sparkminer.session import read_table
 KEY, COPIES = "corpus_row", "corpus_copies"
 
 
-def only(rows: DataFrame, kept: DataFrame) -> DataFrame:
-    """The numbered rows that were kept, without their number."""
-    return rows.join(kept.select(KEY), KEY, "left_semi").drop(KEY)
+def without(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """The numbered rows but for those in ``gone``, without their number; few rows go, so Spark need not move the texts."""
+    return rows.join(gone.select(KEY), KEY, "left_anti").drop(KEY)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,19 +34,19 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     rows = numbered(docs, KEY)
     evidence = jobs.document_evidence(rows.withColumn("doc_id", F.col(KEY))).withColumnRenamed("doc_id", "id")
     found = language.identify_languages(evidence, names, table)
-    return only(rows, found.where(F.col("language") != language.UNKNOWN).select(F.col("id").alias(KEY)))
+    return without(rows, found.where(F.col("language") == language.UNKNOWN).select(F.col("id").alias(KEY)))
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each text, the longest with its blanks, and of those the first; all empty texts are one."""
     rows = numbered(docs, KEY)
-    return only(rows, exact_dedup.exact_duplicates(rows, id_col=KEY).where("kept"))
+    return without(rows, exact_dedup.exact_duplicates(rows, id_col=KEY).where("not kept"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates; texts without words are in no group and stay."""
     rows = numbered(docs, KEY)
-    return only(rows, near_dedup.near_duplicates(rows, id_col=KEY).where("kept"))
+    return without(rows, near_dedup.near_duplicates(rows, id_col=KEY).where("not kept"))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
