@@ -25,7 +25,7 @@ from sparkminer.llm.tables import stored
 SHARD_WORDS = 1_000_000
 SLICE_BYTES = 1 << 22
 #: Places of the corpus for each part in which the shards' keys are summed.
-PART_PLACES = 4_000_000
+PART_PLACES = 1_000_000
 BREAK, BLANK = 10, 32
 SHARDS = "lang string, words array<string>, counts array<long>, starts array<long>, before binary, after binary"
 

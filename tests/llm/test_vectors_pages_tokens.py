@@ -53,6 +53,28 @@ def test_pages_under_one_id_keep_each_payload(spark, tmp_path):
     assert found == {(1, None, b"first"), (2, 1, None), (2, None, b"second")}
 
 
+def test_pages_without_id_have_records(spark, tmp_path):
+    folder = str(tmp_path / "no_id")
+    rows = [(None, "http://a.example", "alone"), (None, "http://a.example", "alone"), (None, None, "shared"), (7, None, "shared"), (4, None, "shared")]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), folder)
+    found = [(r.page_id, r.record_type, r.refers_to, r.payload and bytes(r.payload)) for r in warc.read_archives(spark, folder).collect()]
+    assert sorted(found, key=str) == sorted([(None, "response", None, b"alone")] * 2 + [
+        (None, "revisit", 4, None), (7, "revisit", 4, None), (4, "response", None, b"shared")], key=str)
+
+
+@pytest.mark.parametrize("frames, size", [(10, 1 << 30), (40, 3_000)])
+def test_full_archives_are_followed_by_new_ones(spark, tmp_path, frames, size):
+    folder = tmp_path / "small"
+    rows = [(k, None, f"made up page {k} " * (k % 9)) for k in range(95)]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), str(folder), archive_frames=frames, archive_bytes=size)
+    each = [list(warc.read_records(file.read_bytes())) for file in folder.glob("part-*")]
+    assert len(each) > 5 and all(0 < len(records) < frames for records in each)
+    assert all(sum(len(block) for _, block in records[:-1]) < size for records in each)
+    empty = [k for k, _, html in rows if not html]
+    found = {r.page_id: r.payload and bytes(r.payload).decode() for r in warc.read_archives(spark, str(folder)).collect()}
+    assert found == {k: None if k in empty[1:] else html or b"" for k, _, html in rows}
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     folder = str(tmp_path / "none")
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), folder)
