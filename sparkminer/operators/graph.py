@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from sparkminer.session import cut_lineage
 
+# Links of one page that a single task reads in a round; pages with more are hubs.
+HUB_LINKS = 1_000_000
+
 
 def distinct_links(edges: DataFrame) -> DataFrame:
     return edges.select("src", "dst").distinct()
@@ -36,23 +39,45 @@ def initial_ranks(links: DataFrame) -> DataFrame:
     return links.select(F.col("src").alias("node")).distinct().withColumn("rank", F.lit(1.0))
 
 
-def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85, checkpoint_every: int = 5) -> DataFrame:
+def hub_contributions(links: DataFrame, hubs: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``(node, contribution)`` along hub links, which lie in parts; each part gets a copy of its hub's rank."""
+    copies = ranks.join(hubs, ranks["node"] == hubs["src"]).select("src", "rank", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    return links.join(copies, ["src", "part"]).groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("share")).alias("contribution"))
+
+
+def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85, checkpoint_every: int = 5,
+             hub_links: int = HUB_LINKS) -> DataFrame:
     """``(node, rank)`` after a fixed number of unnormalised updates ``rank = (1 - d) + d * received``.
 
     Only sources start; pages that receive nothing leave the table; dangling mass is lost. The
     weighted link table is checkpointed once, then dealt by source and kept, so no round shuffles it
     again; ranks are checkpointed every few rounds so lineage stays short and a lost executor
-    recomputes at most those rounds.
+    recomputes at most those rounds. Links of a page with more than ``hub_links`` are dealt in parts
+    of about that size, so that no task reads them all.
     """
     parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    links = cut_lineage(weighted_links(edges)).repartition(parts, "src").persist()
-    ranks = initial_ranks(links)
+    weighted = cut_lineage(weighted_links(edges))
+    ranks = initial_ranks(weighted)
+    # A share is 1 / out-degree.
+    degree = F.round(1 / F.col("share")).cast("bigint")
+    hubs = cut_lineage(weighted.where(degree > hub_links).select("src", F.ceil(degree / hub_links).alias("parts")).distinct())
+    links, of_hubs = weighted, None
+    if not hubs.isEmpty():
+        links = weighted.where(degree <= hub_links)
+        of_hubs = weighted.where(degree > hub_links).withColumn("part", F.pmod(F.xxhash64("dst"), F.ceil(degree / hub_links))) \
+            .repartition(parts, "src", "part").persist()
+    links = links.repartition(parts, "src").persist()
     for i in range(1, iterations + 1):
         c = rank_contributions(links, ranks)
+        if of_hubs is not None:
+            c = c.unionByName(hub_contributions(of_hubs, hubs, ranks)).groupBy("node").agg(F.sum("contribution").alias("contribution"))
         ranks = c.select("node", (F.lit(1.0 - damping) + F.lit(damping) * F.col("contribution")).alias("rank"))
-        if i % checkpoint_every == 0 or i == iterations:
+        # With hubs a round reads the ranks twice, so each is stored; else the work would double with every round.
+        if of_hubs is not None or i % checkpoint_every == 0 or i == iterations:
             ranks = cut_lineage(ranks)
     links.unpersist()
+    if of_hubs is not None:
+        of_hubs.unpersist()
     return ranks
 
 

@@ -65,28 +65,30 @@ def candidate_triples(pairs: DataFrame) -> DataFrame:
         .select(F.array("a", "b", "c").alias("items")).distinct()
 
 
+def item_bitmaps(baskets: DataFrame) -> DataFrame:
+    """``(item, bucket, baskets)``: which of a bucket's 32,768 baskets hold the item, as one bit each.
+
+    Baskets are numbered anew, so their ids may lie far apart. The numbers are checkpointed: a task that runs again after a
+    lost executor could otherwise number its baskets in another order.
+    """
+    numbered = cut_lineage(baskets.select(F.monotonically_increasing_id().alias("n"), "items"))
+    return numbered.select("n", F.explode("items").alias("item")) \
+        .groupBy("item", F.bitmap_bucket_number("n").alias("bucket")) \
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("n")).alias("baskets"))
+
+
 def itemset_support(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
-    """``(items, support)``: baskets containing every item of each candidate (size >= 2).
+    """``(items, support)``: baskets containing every item of each candidate.
 
-    Baskets are pruned to items named by some candidate. A candidate meets the baskets holding its
-    first two items through an equi-join on the pair, and each further item is checked by an
-    equi-join on (basket, item), so no basket array is broadcast or compared pairwise.
-    Candidates found in no basket give no row.
+    The bitmaps of a candidate's items are intersected bucket by bucket and the bits left are counted, so no row
+    is made for a basket and a candidate. Candidates found in no basket give no row.
     """
-    wanted = candidates.select(F.explode("items").alias("item")).distinct()
-    pruned = prune_baskets(baskets, wanted)
-    cand = candidates.select("items", F.col("items")[0].alias("item_a"), F.col("items")[1].alias("item_b")).distinct()
-    hits = basket_pairs(pruned).join(cand, ["item_a", "item_b"]).select("basket_id", "items")
-    return _count_contained(hits, item_occurrences(pruned), 2)
-
-
-def _count_contained(hits: DataFrame, occ: DataFrame, known: int) -> DataFrame:
-    """Support of candidates given (basket_id, items) rows whose first ``known`` items are in the basket."""
-    rest = hits.select("basket_id", "items", F.explode(F.slice("items", known + 1, F.size("items"))).alias("item"))
-    rest_ok = rest.join(occ, ["basket_id", "item"]).groupBy("basket_id", "items").agg(F.count(F.lit(1)).alias("n"))
-    full = hits.where(F.size("items") == known).select("basket_id", "items")
-    longer = rest_ok.where(F.col("n") == F.size("items") - known).select("basket_id", "items")
-    return full.unionByName(longer).groupBy("items").agg(F.count(F.lit(1)).alias("support"))
+    named = candidates.select("items").distinct().select("items", F.explode("items").alias("item"))
+    wanted = named.select("item").distinct()
+    known = baskets.select("items").where(F.size("items") > 0)
+    both = named.join(item_bitmaps(known).join(wanted, "item", "left_semi"), "item").groupBy("items", "bucket") \
+        .agg(F.count(F.lit(1)).alias("n"), F.bitmap_and_agg("baskets").alias("baskets")).where(F.col("n") == F.size("items"))
+    return both.groupBy("items").agg(F.sum(F.bitmap_count("baskets")).alias("support")).where(F.col("support") > 0)
 
 
 def _next_candidates(level: DataFrame, k: int) -> DataFrame:

@@ -30,6 +30,15 @@ def test_hub_and_leaves_closed_form(spark):
     assert ranks["x"] == pytest.approx(0.7055659825, abs=1e-9)
 
 
+def test_links_of_hub_pages_in_parts_give_the_same_ranks(spark):
+    rnd = random.Random(8)
+    pairs = [("h", f"p{k}") for k in range(60)] + [(f"p{k}", "h") for k in range(0, 60, 2)]
+    pairs += [(f"p{rnd.randrange(60)}", f"p{rnd.randrange(60)}") for _ in range(80)]
+    want = {r.node: r.rank for r in G.pagerank(edges(spark, pairs), 6).collect()}
+    got = {r.node: r.rank for r in G.pagerank(edges(spark, pairs), 6, hub_links=7).collect()}
+    assert got == pytest.approx(want) and len(want) > 50
+
+
 def test_out_links_and_extremes(spark):
     e = edges(spark, [("1", "2"), ("1", "2"), ("1", "1"), ("2", "3")])
     out = {r.src: (r.neighbors, r.out_degree) for r in G.out_links(e).collect()}

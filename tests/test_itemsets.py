@@ -74,6 +74,16 @@ def test_triple_support_counts_every_candidate_seen(spark):
     assert got == {(1, 2, 3): 2, (2, 3, 4): 2}
 
 
+def test_support_of_sets_of_any_size_matches_brute_force(spark):
+    rnd = random.Random(6)
+    raw = {rnd.randrange(-2**62, 2**62): set(rnd.sample(range(9), rnd.randint(0, 7))) for _ in range(300)}
+    df = spark.createDataFrame([(i, sorted(b)) for i, b in raw.items()], "basket_id long, items array<bigint>")
+    sets = [c for k in range(1, 5) for c in itertools.combinations(range(10), k)]
+    cands = spark.createDataFrame([(list(c),) for c in sets + sets[:5]], "items array<bigint>")
+    want = {c: n for c in sets if (n := sum(set(c) <= b for b in raw.values()))}
+    assert {tuple(r["items"]): r.support for r in I.itemset_support(df, cands).collect()} == want
+
+
 def test_basket_parser_ignores_junk_and_repeats(spark):
     lines = spark.createDataFrame([(1, " 3 1  x17 3 "), (2, ""), (3, "7\t8")], "basket_id long, line string")
     got = {r.basket_id: r["items"] for r in files.parse_baskets(lines).collect()}
