@@ -1,6 +1,7 @@
 """TF-IDF postings, vocabulary numbering and similarity on four tiny documents."""
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,3 +83,26 @@ def test_products_from_first_or_every_node(spark):
     assert [tuple(r) for r in feeds.feed_products(rec).collect()] == [("A", "p1")]
     got = sorted((tuple(r) for r in feeds.feed_products(rec, all_nodes=True).collect()), key=str)
     assert got == [("A", "p1"), ("A", None)]
+
+
+def test_score_bounds_lose_no_document(spark):
+    """Made-up vectors, many with two very common tokens: same best five as by scoring every document."""
+    rng = random.Random(3)
+    docs = {}
+    for i in range(300):
+        tokens = {0: 0.01, 1: 0.02} | {rng.randrange(2, 90): rng.choice([0.5, 1.0]) for _ in range(rng.randrange(4))}
+        norm = math.sqrt(sum(v * v for v in tokens.values()))
+        docs[f"{i:03}"] = {t: v / norm for t, v in tokens.items()}
+    docs["300"] = docs["007"]  # a tie
+    entries = spark.createDataFrame([(d, t, w) for d, v in docs.items() for t, w in v.items()], "id string, token_index int, w double")
+    asked = ["007", "011", "100", "299"]
+    queries = spark.createDataFrame([(q,) for q in asked], "query_id string")
+    expected = {}
+    for q in asked:
+        scores = {d: sum(w * v.get(t, 0.0) for t, w in docs[q].items()) for d, v in docs.items()}
+        best = sorted(scores, key=lambda d: (-round(scores[d], 12), d))[:5]
+        expected |= {(q, rank + 1): d for rank, d in enumerate(best)}
+    assert {(r.query_id, r["rank"]): r.id for r in search.similar_documents(entries, queries).collect()} == expected
+    tokens = search.bounded_query_tokens(entries, queries)
+    read = search.candidate_documents(entries, tokens, 5, probe=100).groupBy("query_id").count().collect()
+    assert sum(r["count"] for r in read) < len(asked) * len(docs) / 2
