@@ -6,7 +6,6 @@ model features hold; the models themselves use Spark ML pipelines fitted on trai
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.ml import Pipeline
@@ -14,6 +13,8 @@ from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegressio
                                        RandomForestClassifier)
 from pyspark.ml.feature import IDF, CountVectorizerModel, HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
+from pyspark.mllib.classification import LogisticRegressionWithSGD
+from pyspark.mllib.regression import LabeledPoint
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -222,29 +223,20 @@ def logistic_gradient_descent(points: DataFrame, n_features: int, iterations: in
                               tol: float = 0.001) -> DataFrame:
     """``(feature, weight, train_error)``: full-batch L2 logistic regression, no intercept, zero start.
 
-    Step t uses s = 1/sqrt(t): ``w = w (1 - reg s) - s mean((sigmoid(w.x) - y) x)``; one distributed
-    aggregate per step, and only the weight vector returns to the Spark driver. Stops after step t >= 2
-    when the change is below ``tol * max(|w|, 1)``.
+    Step t uses s = 1/sqrt(t): ``w = w (1 - reg s) - s mean((sigmoid(w.x) - y) x)``.  Stops after step t >= 2
+    when the change is below ``tol * max(|w|, 1)``.  Spark ML has no plain gradient descent, so Spark's older
+    trainer does the steps: points stay as packed vectors in the executors, which sum the gradient as a tree.
+    Without points the error is null.
     """
-    # equal points count once, with a weight
-    pts = cut_lineage(points.groupBy("y", "x").agg(F.count(F.lit(1)).alias("n"))).persist()
-    total = float(pts.agg(F.sum("n")).first()[0] or 1)
-    w = [0.0] * n_features
-    for t in range(1, iterations + 1):
-        dot = sum((F.col("x")[i] * F.lit(w[i]) for i in range(n_features)), F.lit(0.0))
-        err = F.lit(1.0) / (F.lit(1.0) + F.exp(-dot)) - F.col("y")
-        g = pts.agg(*[(F.sum(err * F.col("x")[i] * F.col("n")) / total).alias(f"g{i}") for i in range(n_features)]).first()
-        s = 1.0 / math.sqrt(t)
-        new = [w[i] * (1.0 - reg * s) - s * (g[i] or 0.0) for i in range(n_features)]
-        diff = math.sqrt(sum((a - b) ** 2 for a, b in zip(new, w)))
-        norm = math.sqrt(sum(a * a for a in new))
-        w = new
-        if t >= 2 and diff < tol * max(norm, 1.0):
-            break
+    # one conversion for all steps
+    pts = cut_lineage(points.select(F.col("y").cast("double").alias("y"), "x"))
+    spark = pts.sparkSession
+    labeled = pts.rdd.map(lambda r: LabeledPoint(r.y, r.x))
+    model = LogisticRegressionWithSGD.train(labeled, iterations=iterations, step=1.0, miniBatchFraction=1.0, regParam=reg,
+                                            initialWeights=[0.0] * n_features, regType="l2", intercept=False,
+                                            validateData=False, convergenceTol=tol)
+    w = [float(v) for v in model.weights]
     dot = sum((F.col("x")[i] * F.lit(w[i]) for i in range(n_features)), F.lit(0.0))
     wrong = F.when((F.lit(1.0) / (F.lit(1.0) + F.exp(-dot)) > 0.5) != (F.col("y") == 1), 1.0).otherwise(0.0)
-    err = pts.agg(F.sum(wrong * F.col("n")) / total).scalar()
-    weights = pts.sparkSession.createDataFrame([(i, float(v)) for i, v in enumerate(w)], "feature int, weight double")
-    out = cut_lineage(weights.withColumn("train_error", err))
-    pts.unpersist()
-    return out
+    weights = spark.createDataFrame(list(enumerate(w)), "feature int, weight double")
+    return weights.withColumn("train_error", pts.agg(F.avg(wrong)).scalar())

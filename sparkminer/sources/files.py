@@ -83,8 +83,8 @@ def parse_adjacency(rows: DataFrame, vertex_col: str = "vertex", neighbors_col:
 
 
 def parse_labeled_points(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """``(label double, features array<double>)`` from comma- or space-separated decimal numbers; others give null."""
-    tokens = F.split(F.regexp_replace(line_col, r"^[,\s]+|[,\s]+$", ""), r"[,\s]+", -1)
+    """``(label double, features array<double>)`` from decimal numbers between commas, spaces or tabs; others give null."""
+    tokens = F.split(F.regexp_replace(line_col, r"^[, \t]+|[, \t]+$", ""), r"[, \t]+", -1)
     nums = F.transform(tokens, lambda t: F.when(t.rlike(DECIMAL), t.try_cast("double")))
     return lines.select(F.get(nums, 0).alias("label"), F.slice(nums, 2, F.size(nums)).alias("features"))
 
