@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkminer.llm import exact_dedup, jobs, language, mixing, near_dedup, packing
-from sparkminer.llm.tables import numbered, stored
+from sparkminer.llm.tables import numbered_table, stored
 from sparkminer.session import read_table
 
 
@@ -31,7 +31,7 @@ def without(rows: DataFrame, gone: DataFrame) -> DataFrame:
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose text looks like no language of the corpus; those without text have their declared language."""
     names, table = language.fit_trigrams(docs, "text", "lang")
-    rows = numbered(docs, KEY)
+    rows = numbered_table(docs, KEY)
     evidence = jobs.document_evidence(rows.withColumn("doc_id", F.col(KEY))).withColumnRenamed("doc_id", "id")
     found = language.identify_languages(evidence, names, table)
     return without(rows, found.where(F.col("language") == language.UNKNOWN).select(F.col("id").alias(KEY)))
@@ -39,19 +39,19 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each text, the longest with its blanks, and of those the first; all empty texts are one."""
-    rows = numbered(docs, KEY)
+    rows = numbered_table(docs, KEY)
     return without(rows, exact_dedup.exact_duplicates(rows, id_col=KEY).where("not kept"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates; texts without words are in no group and stay."""
-    rows = numbered(docs, KEY)
+    rows = numbered_table(docs, KEY)
     return without(rows, near_dedup.near_duplicates(rows, id_col=KEY).where("not kept"))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take each document as often as the mix says; a document taken twice appears twice."""
-    rows = numbered(docs, KEY)
+    rows = numbered_table(docs, KEY)
     taken = mixing.mix_sources(rows, id_col=KEY).where("copies > 0").select(KEY, F.col("copies").cast("int").alias(COPIES))
     return rows.join(taken, KEY).withColumn(COPIES, F.explode(F.sequence(F.lit(1), COPIES))).select(*docs.columns)
 

@@ -5,6 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline as pipeline
+from sparkminer.llm.tables import numbered_table
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row long, copies int"
 COMMON = {"en": "the and of with that this from have", "de": "der und die nicht auch eine werden für"}
@@ -23,9 +24,14 @@ def rows():
     return [(*r, 1, 2, 3) for r in out + out[-7:-5]]
 
 
-@pytest.fixture(scope="module")
-def docs(spark, rows):
-    return spark.createDataFrame(rows, SCHEMA).repartition(3)
+@pytest.fixture(scope="module", params=["in memory", "in files"])
+def docs(spark, rows, request, tmp_path_factory):
+    made = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    if request.param == "in memory":
+        return made
+    path = str(tmp_path_factory.mktemp("corpus") / "documents")
+    made.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 @pytest.mark.parametrize("stage", [s for _, s in pipeline.STAGES[:-1]])
@@ -56,3 +62,7 @@ def test_the_mix_counts_repeated_ids_one_by_one(spark):
 def test_packing_takes_every_document(spark, docs, rows):
     out = pipeline.packed_sequences(spark, docs, "").collect()
     assert sum(r.start == 0 for r in out) == len(rows)
+
+
+def test_row_numbers_have_no_gaps(docs, rows):
+    assert sorted(r.at for r in numbered_table(docs, "at").select("at").collect()) == list(range(len(rows)))
