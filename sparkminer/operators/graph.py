@@ -124,3 +124,23 @@ def triangles(edges: DataFrame) -> DataFrame:
     tri = wedges.join(closing, (F.col("x") == F.col("x1")) & (F.col("y") == F.col("y1")), "left_semi")
     s = F.sort_array(F.array("p", "x", "y"))
     return tri.select(s[0].alias("a"), s[1].alias("b"), s[2].alias("c"))
+
+
+def click_depths(links: DataFrame, pages: DataFrame, start: str = "1", merge_every: int = 10) -> DataFrame:
+    """``(node, clicks)``: the fewest links ``(src, dst)`` to follow from ``start`` to each page, null if no path leads there.
+
+    Pages are all ids of ``pages(node)`` and of the links' ends.  Each step joins only the pages found last with the links,
+    so every link is followed once; there are as many steps as the farthest page has clicks.
+    """
+    links = cut_lineage(links.select("src", "dst").distinct())
+    nodes = pages.select("node").union(links.select("src")).union(links.select("dst")).distinct()
+    last = cut_lineage(nodes.where(F.col("node") == start).withColumn("clicks", F.lit(0)))
+    found, clicks = last, 0
+    while not last.isEmpty():
+        clicks += 1
+        ahead = last.join(links, last["node"] == links["src"]).select(F.col("dst").alias("node")).distinct()
+        last = cut_lineage(ahead.join(found, "node", "left_anti").withColumn("clicks", F.lit(clicks)))
+        found = found.union(last)
+        if clicks % merge_every == 0:  # keeps the plan short on long paths
+            found = cut_lineage(found)
+    return nodes.join(found, "node", "left")

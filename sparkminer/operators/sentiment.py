@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkminer.functions import text as T
@@ -120,3 +120,21 @@ def dominant_corpus(scores: DataFrame, corpora: Sequence[str] = CORPORA) -> Data
     n_top = F.size(F.filter(arr, lambda x: x == top))
     cat = F.when(n_top == 1, F.array_position(arr, top)).otherwise(F.lit(0)).cast("int")
     return wide.select("tweet_id", cat.alias("category"))
+
+
+def distinctive_words(counts: DataFrame, k: int = 100) -> DataFrame:
+    """``(corpus, rank, word, count, score)``: the k words that most set each corpus apart from all others together.
+
+    ``counts`` is ``(corpus, word, count)``.  The score is the log-likelihood ratio of the word's counts in and outside the
+    corpus against equal rates; only words with a higher rate in the corpus compete.  Ties go by word.
+    """
+    sizes = counts.groupBy("corpus").agg(F.sum("count").alias("c"))
+    sizes = sizes.withColumn("d", F.sum("c").over(Window.partitionBy()) - F.col("c"))  # one row per corpus
+    rows = counts.withColumn("b", F.sum("count").over(Window.partitionBy("word")) - F.col("count")).join(F.broadcast(sizes), "corpus")
+    exact = {c: F.col(c).cast("decimal(18,0)") for c in ("count", "b", "c", "d")}
+    a, b, c, d = (F.col(x).cast("double") for x in ("count", "b", "c", "d"))
+    inside, outside = c * (a + b) / (c + d), d * (a + b) / (c + d)
+    score = 2 * (a * F.log(a / inside) + F.when(b > 0, b * F.log(b / outside)).otherwise(0.0))
+    rows = rows.where(exact["count"] * exact["d"] > exact["b"] * exact["c"]).withColumn("score", score)
+    best = F.row_number().over(Window.partitionBy("corpus").orderBy(F.desc("score"), "word"))
+    return rows.withColumn("rank", best).where(F.col("rank") <= k).select("corpus", "rank", "word", "count", "score")

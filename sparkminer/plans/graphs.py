@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkminer.operators import graph as G
 from sparkminer.session import read_table, run_dir
@@ -40,3 +41,9 @@ def friend_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "triangles")
     files.write_text(G.triangles(edges), f"{root}/triangles")
     return files.read_delimited(spark, f"{root}/triangles", "a bigint, b bigint, c bigint")
+
+
+def page_click_depth(spark: SparkSession, link_files: str, page_files: str, start: str = "1") -> DataFrame:
+    """Clicks from the start page to every page of the link and page files; pages that no path reaches have none."""
+    pages = files.read_text_lines(spark, page_files).select(F.regexp_extract("value", r"(?U)^\s*(\S+)", 1).alias("node"))
+    return G.click_depths(files.read_edges(spark, link_files), pages.where("node <> ''"), start)

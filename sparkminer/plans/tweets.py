@@ -28,6 +28,13 @@ def scripture_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.corpus_word_counts(lines, S.lexicon_words(lexicon(spark, tables_dir), "stop"))
 
 
+def corpus_distinctive_words(spark: SparkSession, corpus_files: str, stop_files: str) -> DataFrame:
+    """The hundred words that most set each corpus apart; ``corpus_files`` has a folder ``corpus=<name>`` for each corpus."""
+    lines = files.read_text_lines(spark, corpus_files).select("corpus", F.col("value").alias("line"))
+    counts = S.corpus_word_counts(lines, files.read_lexicon(spark, stop_files).select("word").distinct(), ranked=False)
+    return S.distinctive_words(cut_lineage(counts.where("word <> ''")))
+
+
 def scripture_lexicon_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_table(spark, tables_dir, "corpus_lines").select("corpus", "line")
     return S.corpus_list_counts(lines, lexicon(spark, tables_dir))
