@@ -4,9 +4,11 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from sparkminer.llm import phrases
+from sparkminer.llm.tables import stored
 
 SCHEMA = "doc_id long, text string, lang string, phrase string, shard long"
 
@@ -66,3 +68,9 @@ def test_products_beyond_64_bits_stay_exact(spark):
 
 def test_no_documents_have_no_phrases(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_large_rows_are_read_one_at_a_time(spark):
+    files = stored(spark.range(7).coalesce(1), "large_rows", large_rows=True).inputFiles()
+    kept = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in files]
+    assert [m.row_group(k).num_rows for m in kept for k in range(m.num_row_groups)] == [1] * 7
