@@ -106,3 +106,18 @@ def test_score_bounds_lose_no_document(spark):
     tokens = search.bounded_query_tokens(entries, queries)
     read = search.candidate_documents(entries, tokens, 5, probe=100).groupBy("query_id").count().collect()
     assert sum(r["count"] for r in read) < len(asked) * len(docs) / 2
+
+
+def test_exploded_postings_are_not_taken_for_small(spark, capsys):
+    """A table whose rows explode into many postings must not reach every task, and the driver first, as a whole."""
+    rows = spark.range(3000).select("id", F.explode(F.sequence(F.lit(1), F.lit(200))).alias("k"))
+    postings = rows.select("id", F.pmod(F.xxhash64("id", "k"), F.lit(100_000)).cast("string").alias("token"))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "300k")
+    try:
+        search.similar_documents_binary(postings, spark.createDataFrame([(7,)], "query_id long")).explain()
+    finally:
+        spark.conf.set(limit, before)
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
