@@ -1,6 +1,7 @@
 """Small tables built here, compared with plain Python over whole texts. All texts are made up for the tests."""
 
 import hashlib
+import random
 import re
 from collections import defaultdict
 
@@ -58,6 +59,29 @@ def test_a_family_whose_members_link_only_through_some(spark):
     test_near_duplicates_match_brute_force(spark.createDataFrame(family, SCHEMA), family)
 
 
+def test_variants_of_one_text_are_not_compared_with_each_other(spark, monkeypatch):
+    """Most of the made-up variants link only with the text that they come from, which isn't the first of them."""
+    rng, base, compared = random.Random(8), [f"w{k}" for k in range(150)], []
+    variants = [(k, " ".join(f"v{k}x{i}" if i in swaps else w for i, w in enumerate(base)))
+                for k in range(300) for swaps in [rng.sample(range(3, 147), 4)]]
+    confirm = near_dedup.confirm
+
+    def counted(pairs, texts, width):
+        compared.append(pairs.count())
+        return confirm(pairs, texts, width)
+
+    monkeypatch.setattr(near_dedup, "confirm", counted)
+    rows = [*variants, (1000, " ".join(base))]
+    sets = {k: shingles(v) for k, v in rows}
+    group = {k: k for k in sets}
+    for a, b in ((a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])):
+        low, high = sorted((group[a], group[b]))
+        group = {k: low if g == high else g for k, g in group.items()}
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == group
+    assert sum(compared[1:]) < 2 * len(rows)
+
+
 @pytest.mark.parametrize("budget", [1, 1 << 20])
 def test_exact_copies_match_grouping(docs, rows, budget):
     groups = defaultdict(list)
