@@ -113,3 +113,11 @@ def test_sliced_tree_equals_full_tree(spark, mid_tables):
         .select("tweet_id", "label", "prediction", vector_to_array("probability").alias("probability")) \
         .orderBy("tweet_id").collect()
     assert sliced == full
+
+
+def test_more_rows_are_dealt_into_more_partitions(spark):
+    rows = spark.range(1000)
+    few, many = M.evenly_dealt(rows, "id"), M.evenly_dealt(rows, "id", most=50)
+    assert few.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sizes = [len(p) for p in many.rdd.glom().collect()]
+    assert len(sizes) == 20 and sum(sizes) == 1000 and max(sizes) < 100
