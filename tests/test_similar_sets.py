@@ -4,15 +4,17 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from sparkminer.operators import similar_sets
 from sparkminer.operators.similar_sets import similar_groups
 from sparkminer.plans import vuln
 
 
-def plain(sets):
+def plain(sets, percent=80):
     group = {k: k for k in sets}
     changed = True
-    pairs = [(a, b) for a in sets for b in sets if a < b and 25 * len(sets[a] & sets[b]) ** 2 >= 16 * len(sets[a]) * len(sets[b])]
+    pairs = [(a, b) for a in sets for b in sets if a < b and 10000 * len(sets[a] & sets[b]) ** 2 >= percent ** 2 * len(sets[a]) * len(sets[b])]
     while changed:
         changed = False
         for a, b in pairs:
@@ -43,3 +45,26 @@ def test_groups_of_the_feed_match_all_pairs(spark, data_root):
     for r in vuln.tfidf_normalized(spark, f"{data_root}/sf0.001").select("id", "token").collect():
         sets.setdefault(r.id, set()).add(r.token)
     assert sorted(map(tuple, vuln.justification_groups(spark, f"{data_root}/sf0.001").collect())) == plain(sets)
+
+
+def test_sets_with_many_tokens_and_lower_limits_match_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "LONG", 12)
+    monkeypatch.setattr(similar_sets, "RARE", 3)
+    rng, sets = random.Random(5), {}
+    for k in range(150):
+        old = rng.choice(list(sets.values())) if sets and rng.random() < 0.6 else set()
+        sets[f"r{k}"] = {t for t in old if rng.random() < 0.9} | {f"t{rng.randrange(40)}" for _ in range(rng.randrange(1, 4 if old else 25))}
+    df = Counter(t for s in sets.values() for t in s)
+    tokens = spark.createDataFrame([(k, t, df[t]) for k, s in sets.items() for t in s], "id string, token string, df long")
+    for percent in (50, 80):
+        assert sorted(map(tuple, similar_groups(tokens, percent).collect())) == plain(sets, percent)
+
+
+def test_sets_of_common_tokens_seldom_meet(spark):
+    rng = random.Random(9)
+    rows = [(k, sorted(rng.sample(range(1000, 1400), 20)), 0) for k in range(1000)]
+    sets = spark.createDataFrame(rows, "id long, tokens array<int>, rare int")
+    keys = sets.select("id", F.explode(similar_sets.meeting_keys(80)).alias("key"))
+    meetings = keys.groupBy("key").count().selectExpr("sum(count * (count - 1) / 2)").first()[0]
+    tokens = Counter(t for _, s, _ in rows for t in s[:8])  # two alike sets have 13 tokens in common, so one among the first 8
+    assert meetings < sum(n * (n - 1) / 2 for n in tokens.values()) / 5
