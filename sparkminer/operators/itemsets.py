@@ -144,12 +144,20 @@ def frequent_itemsets(baskets: DataFrame, min_support: int, max_size: int | None
     return result.select("items", F.size("items").alias("size"), "support")
 
 
+def mining_parts(baskets: DataFrame, n_baskets: int, most: int = 50_000) -> int:
+    """Parts for mining: the session's number of shuffle partitions, or more so that none has over ``most`` baskets in the mean."""
+    return max(int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-n_baskets // most))
+
+
 def frequent_itemsets_fpgrowth(baskets: DataFrame, min_support: int, n_baskets: int) -> DataFrame:
-    """The same result from Spark ML's parallel FP-growth."""
+    """The same result from Spark ML's parallel FP-growth.
+
+    Each part mines the sets of its own items.  Spark would take as many parts as the input has, which may be one file.
+    """
     from pyspark.ml.fpm import FPGrowth
 
-    frac = (min_support - 0.5) / max(n_baskets, 1)
-    model = FPGrowth(itemsCol="items", minSupport=frac, minConfidence=1.0).fit(baskets.select("items"))
+    frac, parts = (min_support - 0.5) / max(n_baskets, 1), mining_parts(baskets, n_baskets)
+    model = FPGrowth(itemsCol="items", minSupport=frac, minConfidence=1.0, numPartitions=parts).fit(baskets.select("items").repartition(parts))
     return model.freqItemsets.select(F.array_sort("items").alias("items"), F.size("items").alias("size"),
                                      F.col("freq").alias("support"))
 

@@ -122,3 +122,9 @@ def test_association_rules_match_brute_force(spark):
     rules = I.association_rules(I.frequent_itemsets_fpgrowth(df, 5, 60), 60).collect()
     assert {(tuple(r.antecedent), r.consequent): r.support for r in rules} == {k: v[0] for k, v in want.items()}
     assert all(abs(r.lift - want[tuple(r.antecedent), r.consequent][1]) < 1e-9 for r in rules)
+
+
+def test_baskets_of_one_file_are_mined_in_parallel(spark, baskets):
+    found = I.frequent_itemsets_fpgrowth(baskets.coalesce(1), 2, 8)
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert I.mining_parts(baskets, 1_000_000) == 20
