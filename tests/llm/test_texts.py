@@ -8,7 +8,9 @@ from collections import defaultdict
 import pytest
 
 from sparkminer.llm import chat, exact_dedup, language, line_chunks, mixing, near_dedup, packing, personal_data
+from sparkminer.operators import components
 from sparkminer.operators.components import connected_components
+from sparkminer.session import cut_lineage
 
 WORDS = [f"w{k}" for k in range(400)]
 SCHEMA = "doc_id long, text string, lang string, source string, id long, n long"
@@ -196,6 +198,15 @@ def test_components_of_chains_and_loops(spark):
     assert {r.node: r.component for r in connected_components(edges).collect()} == {**dict.fromkeys(range(1, 41), 1), 50: 50, 51: 50, 52: 50}
 
 
+def test_few_edges_are_not_shuffled_at_each_step(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(components, "cut_lineage", lambda rows: kept.append(cut_lineage(rows)) or kept[-1])
+    edges = spark.createDataFrame([(k, k + 1) for k in range(40)], "a long, b long").repartition(4)
+    few = {tuple(r) for r in connected_components(edges).collect()}
+    assert few == {(k, 0) for k in range(41)} and {rows.rdd.getNumPartitions() for rows in kept[1:]} == {1}
+    assert {tuple(r) for r in connected_components(edges, few_edges=0).collect()} == few
+
+
 def test_empty_tables_give_empty_results(spark, nothing):
     assert near_dedup.near_duplicates(nothing).count() == 0
     assert exact_dedup.exact_duplicates(nothing).count() == 0
