op7_top_k: queries search a block of vectors together

Symptom: Nearest-vector search spent most of its time in Python, 1720 CPU seconds per GB of 2001 in all.
Evidence: Each query scored each block of 4096 vectors alone, about 2 ms a time in whole-number products that numpy does not speed up; packing a block turned every component into a Python object.
Fix: 32 queries read the sorted lists together and score what they meet in one matrix product, in floats wherever these are exact and in whole numbers otherwise. Blocks are packed by array operations. Results are the same.
Effect: at 0.6 GB of input CPU 238 -> 156 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 78 -> 78 MB; at 6 GB of input CPU 8255 -> 1599 s, shuffle 10.62 -> 10.62 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 131 -> 31 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 0.6 GB of input CPU 197 -> 144 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -1,8 +1,9 @@
 """Exact top-k search by inner product with the threshold algorithm over sorted per-dimension lists.
 
 Vectors are dealt into blocks.  Within a block each dimension has a list of the block's vectors in order of that
-component.  A query reads all lists from the end that favours it, scores every vector it meets, and stops once no
-vector further down can reach its k-th best score.  The blocks' best rows are then merged per query.
+component.  Queries read all lists from the end that favours them, a few queries together, score every vector they
+meet, and stop once no vector further down can reach their k-th best scores.  The blocks' best rows are then merged
+per query.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,10 @@ from sparkminer.llm.tables import stored
 
 #: Vectors of a block of candidates and of a block of queries.
 CANDIDATES, QUERIES = 4096, 512
+#: Queries that search a block together: few, so that their scores take little memory.
+TOGETHER = 32
+#: Below every score, as a whole number and as a float.
+LOWEST = -2**63
 
 
 def quantized(vector: Column, scale: float) -> Column:
@@ -26,51 +32,56 @@ def quantized(vector: Column, scale: float) -> Column:
     return F.when(~bad, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
-def threshold_search(query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, order: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and scores of the k best vectors, ties to the smaller id, without the query's ``own`` id.
+def exact_floats(vectors: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both as floats, which multiply many times faster, if these hold every inner product exactly; else as they are."""
+    floats = vectors.astype(float), queries.astype(float)
+    largest = [np.abs(x).max(initial=0) for x in floats]
+    return floats if largest[0] * largest[1] * vectors.shape[1] < 2**53 else (vectors, queries)
 
-    ``order`` lists for each dimension the rows by falling component; lists of negative weights are read from the end.
+
+def threshold_search(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids: np.ndarray, lists: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each of the ``queries`` its k best vectors, as (query row, vector row, score); ties go to the smaller id.
+
+    ``lists`` holds for each dimension the vectors' rows by rising component; positive weights read it from the end,
+    negative ones from the start.  The queries read on together until none of them can gain.  A query does not find
+    vectors with its ``own`` id.
     """
-    rising, falling = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
-    used = np.concatenate((rising, falling))
-    n, unseen, others = len(ids), np.ones(len(ids), bool), ids != own
-    scores = np.zeros(n, np.int64)
-    depth, last = 0, min(n, max(16, k)) if len(used) else n
+    n, dimensions = len(ids), np.arange(vectors.shape[1])
+    rising, falling = np.maximum(queries, 0), np.minimum(queries, 0)
+    others, unseen, depth = own[:, None] != ids, np.ones(n, bool), max(16, k)
+    scores = np.full((len(queries), n), LOWEST, vectors.dtype)
     while True:
-        new = np.zeros(n, bool)
-        if last < n:
-            new[order[rising, depth:last]] = True
-            new[order[falling, n - last: n - depth]] = True
-            new &= unseen
-        else:
-            new = unseen.copy()
-        rows = np.flatnonzero(new)
-        scores[rows] = vectors[rows] @ query
-        unseen[rows] = False
-        found = np.flatnonzero(~unseen & others)
-        if last >= n or not unseen.any():
+        met = np.full(n, depth >= n)
+        met[lists[rising.any(axis=0), -depth:]] = True
+        met[lists[falling.any(axis=0), :depth]] = True
+        new = np.flatnonzero(met & unseen)
+        scores[:, new] = np.where(others[:, new], queries @ vectors[new].T, LOWEST)
+        unseen[new] = False
+        least = np.partition(scores, n - k, axis=1)[:, n - k] if n > k else np.full(len(queries), LOWEST)
+        if not unseen.any():
+            break
+        further = rising @ vectors[lists[:, -depth], dimensions] + falling @ vectors[lists[:, depth - 1], dimensions]
+        if (further < least).all():
             break
-        if len(found) >= k:
-            edge = np.concatenate((order[rising, last - 1], order[falling, n - last]))
-            if vectors[edge, used] @ query[used] < np.partition(scores[found], len(found) - k)[len(found) - k]:
-                break
-        depth, last = last, min(n, 4 * last)
-    if len(found) > k:
-        found = found[scores[found] >= np.partition(scores[found], len(found) - k)[len(found) - k]]
-    best = found[np.lexsort((ids[found], -scores[found]))[:k]]
-    return best, scores[best]
+        depth *= 4
+    query, found = np.nonzero(others & ~unseen & (scores >= least[:, None]))
+    score = scores[query, found]
+    order = np.lexsort((ids[found], -score, query))
+    order = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
+    return query[order], found[order], score[order]
 
 
 def packed(vectors: DataFrame, size: int, rows: int, width: int) -> DataFrame:
     """Blocks of about ``size`` vectors as one row each: (block, ids, values) in binary."""
 
     def work(table: pa.Table) -> pa.Table:
-        ids = table.column("id").to_numpy()
-        order, values = np.argsort(ids, kind="stable"), table.column("vector").to_pylist()
+        ids, vectors = table.column("id").to_numpy(), table.column("vector").combine_chunks()
+        row = pc.list_parent_indices(vectors).to_numpy()
+        place = np.arange(len(row)) - np.searchsorted(row, row)
         matrix = np.zeros((len(ids), width), np.int64)
-        for k, row in enumerate(order):
-            matrix[k, : len(values[row])] = values[row]
-        return pa.table({"block": table.column("block")[:1], "ids": pa.array([ids[order].tobytes()]), "matrix": pa.array([matrix.tobytes()])})
+        matrix[row, place] = vectors.flatten().to_numpy()
+        order = np.argsort(ids, kind="stable")
+        return pa.table({"block": table.column("block")[:1], "ids": pa.array([ids[order].tobytes()]), "matrix": pa.array([matrix[order].tobytes()])})
 
     blocks = max(1, -(-rows // size))
     return (vectors.withColumn("block", F.pmod(F.xxhash64("id", "vector"), F.lit(blocks))).groupBy("block")
@@ -99,10 +110,12 @@ def nearest(vectors: DataFrame, queries: Column, id_col: str = "vec_id", vector_
             for ids, matrix, own_ids, own_matrix in zip(*(batch.column(c) for c in range(4)), strict=True):
                 ids, own_ids = (np.frombuffer(x.as_py(), np.int64) for x in (ids, own_ids))
                 matrix, own_matrix = (np.frombuffer(x.as_py(), np.int64).reshape(len(n), -1) for x, n in ((matrix, ids), (own_matrix, own_ids)))
-                order = np.ascontiguousarray(np.argsort(-matrix, axis=0, kind="stable").T)
-                for own, query in zip(own_ids.tolist(), own_matrix, strict=True):
-                    best, scores = threshold_search(query, matrix, ids, order, own, k)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(best), own)), pa.array(ids[best]), pa.array(scores)], ["query_id", "id", "score"])
+                matrix, own_matrix = exact_floats(matrix, own_matrix)
+                lists = np.argsort(np.ascontiguousarray(matrix.T), axis=1)
+                for start in range(0, len(own_ids), TOGETHER):
+                    own = own_ids[start: start + TOGETHER]
+                    query, found, score = threshold_search(own_matrix[start: start + TOGETHER], own, matrix, ids, lists, k)
+                    yield pa.RecordBatch.from_arrays([pa.array(own[query]), pa.array(ids[found]), pa.array(score.astype(np.int64))], ["query_id", "id", "score"])
 
     numbers = F.sequence(F.lit(0), F.lit(max(0, -(-asking // QUERIES) - 1))).cast("array<long>")
     pairs = candidates.withColumn("ask", F.explode(numbers)).join(asks, "ask").select("ids", "matrix", "ask_ids", "ask_matrix")

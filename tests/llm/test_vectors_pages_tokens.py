@@ -28,6 +28,36 @@ def test_top_k_matches_brute_force(spark, monkeypatch):
     assert sorted(map(tuple, out.collect())) == want
 
 
+@pytest.mark.parametrize("size", [1.0, 2.0**24])
+def test_top_k_of_odd_vectors_matches_brute_force(spark, monkeypatch, size):
+    monkeypatch.setattr(top_k, "CANDIDATES", 40)
+    rng = np.random.default_rng(8)
+    # lengths differ, some ids come twice or are missing, and many vectors are equal
+    rows = [(k % 110, (size * rng.integers(-3, 4, k % 5)).tolist()) for k in range(150)] + [(k, [size, size]) for k in range(200, 260)] + [(None, [size])]
+    rows += [(300, [size * 1.5 + 1 / 64, -size]), (20, None)]
+    out = top_k.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, k=5)
+    good = [(k, [int(np.floor(64 * x)) for x in v]) for k, v in rows if k is not None and v is not None]
+    want = []
+    for q in sorted({k for k, _ in good if k % 20 == 0}):
+        query = min(v for k, v in good if k == q)
+        best = sorted((-sum(a * b for a, b in zip(query, v)), k) for k, v in good if k != q)[:5]
+        want += [(q, r, k, -s) for r, (s, k) in enumerate(best, 1)]
+    assert sorted(map(tuple, out.collect())) == want
+
+
+def test_queries_search_together_and_stop_at_the_threshold():
+    rng = np.random.default_rng(2)
+    vectors = rng.integers(-5, 6, (2000, 3)).astype(float)
+    vectors[:30] *= 40
+    lists, queries = np.argsort(vectors.T, axis=1), vectors[:8]
+    scores = queries @ vectors.T
+    vectors[np.abs(vectors).max(axis=1) < 2] = np.nan  # so far down all lists that no query reads them
+    query, row, score = top_k.threshold_search(queries, np.arange(8), vectors, np.arange(2000), lists, 4)
+    for q in range(8):
+        best = sorted((-scores[q, r], r) for r in range(2000) if r != q)[:4]
+        assert list(zip(-score[query == q], row[query == q])) == best
+
+
 def test_archives_round_trip(spark, tmp_path):
     long_page = "<p>é" + "page " * 50_000
     rows = [(k, f"http://a.example/{k}", f"<html>{k % 40} made up" + " text" * (k % 40), 1) for k in range(200)]
