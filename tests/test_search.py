@@ -108,6 +108,22 @@ def test_score_bounds_lose_no_document(spark):
     assert sum(r["count"] for r in read) < len(asked) * len(docs) / 2
 
 
+def test_presence_bounds_leave_few_documents(spark):
+    """Made-up documents with common tokens besides rare ones: few are scored in full, and the best five are right."""
+    rng = random.Random(4)
+    docs = {i: {f"c{t}" for t in range(12) if rng.random() < 0.5} | {f"r{rng.randrange(400)}" for _ in range(rng.randrange(1, 9))} for i in range(600)}
+    docs[600] = docs[599] = docs[7] | {"r1"}
+    postings = spark.createDataFrame([(d, t) for d, v in docs.items() for t in v] + [(7, min(docs[7]))], "id long, token string")
+    asked = [7, 50, 599]
+    queries = spark.createDataFrame([(q,) for q in [*asked, 7, 1000]], "query_id long")
+    cosine = {(q, d): len(docs[q] & v) / math.sqrt(len(docs[q]) * len(v)) for q in asked for d, v in docs.items()}
+    want = {(q, r): d for q in asked for r, d in enumerate(sorted(docs, key=lambda d: (-round(cosine[q, d], 12), d))[:5], 1)}
+    assert {(r.query_id, r["rank"]): r.id for r in search.similar_documents_binary(postings, queries).collect()} == want
+    entries = spark.createDataFrame([(d, t, 1 / math.sqrt(len(v))) for d, v in docs.items() for t in v], "id long, token_index string, w double")
+    found = search.candidate_documents(entries, search.bounded_query_tokens(entries, queries), 5, probe=100, even=True)
+    assert found.count() < len(asked) * len(docs) / 3
+
+
 def test_exploded_postings_are_not_taken_for_small(spark, capsys):
     """A table whose rows explode into many postings must not reach every task, and the driver first, as a whole."""
     rows = spark.range(3000).select("id", F.explode(F.sequence(F.lit(1), F.lit(200))).alias("k"))
